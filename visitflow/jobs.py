@@ -218,3 +218,38 @@ def ledger_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from visitflow.plans.ledger import status_summary
 
     return status_summary(read_file_ledger(spark, tables_dir))
+
+
+# -- ingest planning (no writes) -----------------------------------------------
+
+def _plan(spark: SparkSession, tables_dir: str, as_of: AsOf):
+    from visitflow.plans.ingest import plan_ingest
+
+    return plan_ingest(
+        read_landing_files(spark, tables_dir),
+        read_booking_rows(spark, tables_dir),
+        read_file_ledger(spark, tables_dir),
+        read_daily_counts(spark, tables_dir),
+        as_of,
+    )
+
+
+def detect_key_conflicts(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Stored clinic-day keys that new, otherwise valid files would write again."""
+    from visitflow.operators.conflicts import stored_conflicts
+
+    return stored_conflicts(_plan(spark, tables_dir, as_of).counts, read_daily_counts(spark, tables_dir))
+
+
+def file_overlap_pairs(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Pairs of new files sharing clinic-day keys, after files clashing with stored keys are set aside."""
+    from visitflow.operators.conflicts import overlap_pairs, stored_conflicts
+
+    counts = _plan(spark, tables_dir, as_of).counts
+    blocked = stored_conflicts(counts, read_daily_counts(spark, tables_dir)).select("filename").distinct()
+    return overlap_pairs(counts.join(blocked, "filename", "left_anti"))
+
+
+def resolve_run_conflicts(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Accept or reject each otherwise valid new file by the name-order walk."""
+    return _plan(spark, tables_dir, as_of).decisions
