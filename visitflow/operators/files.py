@@ -114,3 +114,44 @@ def malformed_lines(manifest: DataFrame, rows: DataFrame) -> DataFrame:
             F.when(F.col("n_fields") < F.col("expected"), F.lit("short")).otherwise(F.lit("long")).alias("kind"),
         )
     )
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+# The same results over views named landing_files, file_ledger and booking_rows.
+
+_WS = r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_NAMES_SQL = f"list_transform(string_split(header, ','), lambda x: lower(regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g')))"
+_ROOT_CSV_SQL = "folder = '' AND suffix(filename, '.csv')"
+
+IGNORED_LANDING_FILES_SQL = f"""
+SELECT path, CASE WHEN folder <> '' THEN 'subfolder' ELSE 'not_csv' END AS reason
+FROM landing_files WHERE NOT ({_ROOT_CSV_SQL})
+"""
+
+HEADER_LAYOUTS_SQL = f"""
+SELECT names AS columns, COUNT(*) AS files,
+       list_has_all(names, ['appointment_id', 'clinic_id', 'patient_id', 'created_at']) AS has_required
+FROM (SELECT {_NAMES_SQL} AS names FROM landing_files WHERE {_ROOT_CSV_SQL} AND header IS NOT NULL)
+GROUP BY names
+"""
+
+VALIDATE_REQUIRED_COLUMNS_SQL = f"""
+SELECT filename, list_sort(list_filter(['appointment_id', 'clinic_id', 'patient_id', 'created_at'],
+                                       lambda c: NOT list_contains(names, c))) AS missing,
+       names AS present
+FROM (SELECT filename, {_NAMES_SQL} AS names FROM landing_files WHERE {_ROOT_CSV_SQL} AND header IS NOT NULL)
+WHERE NOT list_has_all(names, ['appointment_id', 'clinic_id', 'patient_id', 'created_at'])
+"""
+
+FIND_NEW_FILES_SQL = f"""
+SELECT filename FROM landing_files
+WHERE {_ROOT_CSV_SQL} AND filename NOT IN (SELECT filename FROM file_ledger WHERE filename IS NOT NULL)
+"""
+
+MALFORMED_LINES_SQL = """
+SELECT b.path, b.row_pos, b.n_fields, f.expected,
+       CASE WHEN b.n_fields < f.expected THEN 'short' ELSE 'long' END AS kind
+FROM booking_rows b
+JOIN (SELECT path, len(string_split(header, ',')) AS expected FROM landing_files WHERE header IS NOT NULL) f USING (path)
+WHERE b.n_fields <> f.expected
+"""

@@ -81,3 +81,47 @@ def offset_date_shifts(rows: DataFrame) -> DataFrame:
         .select("path", "row_pos", written.alias("written_date"), utc_date("created_utc").alias("appointment_date"))
         .where(F.col("appointment_date").isNotNull() & (F.col("appointment_date") != F.col("written_date")))
     )
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+# The same results over a view named booking_rows (and file_ledger).
+
+_WS = r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+
+NULL_TOKEN_COUNTS_SQL = f"""
+SELECT column_name, token, COUNT(*) AS cells FROM (
+  SELECT 'appointment_id' AS column_name, appointment_id AS token FROM booking_rows
+  UNION ALL SELECT 'clinic_id', clinic_id FROM booking_rows
+  UNION ALL SELECT 'patient_id', patient_id FROM booking_rows
+  UNION ALL SELECT 'created_at', created_at FROM booking_rows)
+WHERE token IS NULL OR token IN ({_TOKENS_SQL})
+GROUP BY 1, 2
+"""
+
+_D_SQL = "[0-9]{4}(-[0-9]{2}-[0-9]{2}|/[0-9]{2}/[0-9]{2})"
+_T_SQL = "[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?"
+TIMESTAMP_FORMAT_PROFILE_SQL = f"""
+SELECT path, shape, COUNT(*) AS rows FROM (
+  SELECT path, CASE
+      WHEN regexp_full_match(t, '{_D_SQL}') THEN 'date'
+      WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}') THEN 'month'
+      WHEN regexp_full_match(t, '[0-9]{{8}}') THEN 'compact'
+      WHEN regexp_full_match(t, '{_D_SQL}{_T_SQL}') THEN 'datetime'
+      WHEN regexp_full_match(t, '{_D_SQL}{_T_SQL}(Z|[+-][0-9]{{2}}:[0-9]{{2}})') THEN 'datetime_zone'
+      ELSE 'other' END AS shape
+  FROM (SELECT path, regexp_replace(created_at, '^{_WS}+|{_WS}+$', '', 'g') AS t FROM booking_rows
+        WHERE created_at IS NOT NULL AND created_at NOT IN ({_TOKENS_SQL})))
+GROUP BY 1, 2
+"""
+
+CLINIC_SPELLINGS_SQL = f"""
+SELECT lower(regexp_replace(clinic_id, '^{_WS}+|{_WS}+$', '', 'g')) AS clinic_id, clinic_id AS raw_spelling,
+       COUNT(*) AS rows
+FROM booking_rows WHERE clinic_id IS NOT NULL AND clinic_id NOT IN ({_TOKENS_SQL})
+GROUP BY clinic_id
+"""
+
+LEDGER_STATUS_SUMMARY_SQL = """
+SELECT processed_date, status, COUNT(DISTINCT filename) AS files FROM file_ledger GROUP BY 1, 2
+"""
