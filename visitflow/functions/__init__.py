@@ -1,4 +1,4 @@
-"""Column-level helpers; every function takes and returns ``pyspark.sql.Column``."""
+"""Column-level helpers (``Column -> Column``), plus ``with_booking_time`` for whole frames."""
 
 from visitflow.functions.text import (
     NULL_TOKENS,
@@ -14,6 +14,7 @@ from visitflow.functions.timestamps import (
     timestamp_shape,
     utc_date,
     weekday_name,
+    with_booking_time,
 )
 
 __all__ = [
@@ -26,6 +27,7 @@ __all__ = [
     "parse_booking_time",
     "parse_created_at",
     "utc_date",
+    "with_booking_time",
     "timestamp_shape",
     "weekday_name",
 ]

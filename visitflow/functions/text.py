@@ -12,13 +12,18 @@ NULL_TOKENS: tuple[str, ...] = (
     "None", "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Outer white space in the Unicode sense (tabs, no-break and ideographic spaces,
-# line separators) plus the ASCII information separators U+001C..U+001F, which
-# Python's str.strip also removes.  Java regex with (?U) makes \s Unicode-aware.
-_OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Outer white space in the Unicode sense (tabs, line breaks, no-break and
+# ideographic spaces, line separators) plus the ASCII information separators
+# U+001C..U+001F, which Python's str.strip also removes.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r\u001c\u001d\u001e\u001f \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
-# An integer id as exports write it: optional '+', digits, optional '.' + zeros.
-_INTEGER_ID = r"^\+?([0-9]+)(\.0*)?$"
+# An integer id as exports write it: optional '+', digits, optional '.' + zeros;
+# the replacement keeps the digits without leading zeros (at least one digit).
+_INTEGER_ID = r"^\+?0*([0-9]+?)(?:\.0*)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,7 +44,7 @@ def null_if_token(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove outer white space of any kind (``F.trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_clinic_id(c: Column | str) -> Column:
@@ -54,10 +59,4 @@ def canonical_appointment_id(c: Column | str) -> Column:
     followed only by zeros, it becomes the digits without leading zeros ('0'
     when nothing remains).  Other text is kept as trimmed.
     """
-    t = strip_space(c)
-    digits = F.regexp_extract(t, _INTEGER_ID, 1)
-    unpadded = F.regexp_replace(digits, r"^0+", "")
-    return (
-        F.when(t.rlike(_INTEGER_ID), F.when(unpadded == "", F.lit("0")).otherwise(unpadded))
-        .otherwise(t)
-    )
+    return F.regexp_replace(strip_space(c), _INTEGER_ID, "$1")

@@ -10,35 +10,25 @@ Exports write booking times in several layouts.  Accepted, after trimming:
   are UTC.
 
 Everything else, including impossible months, days or times, is unparseable.
-The work is done with JVM-side expressions only (anchored regex rewrites and
-a strict cast of a canonical ISO string), so it stays inside whole-stage code
-generation and never depends on the session time zone.
+The work is done with JVM-side expressions only (anchored regex rewrites to a
+canonical ISO string, a strict date cast and integer arithmetic), so it stays
+inside whole-stage code generation and never depends on the session time zone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.functions.text import strip_space
 
-# Booking times are rewritten to one canonical ISO form by a chain of anchored
-# regex rewrites, each applied to the previous step's output:
-_CANONICAL_STEPS = (
-    # yyyyMMdd -> yyyy-MM-dd
-    (r"^([0-9]{4})([0-9]{2})([0-9]{2})(?=$|[ T])", "$1-$2-$3"),
-    # yyyy -> yyyy-01 -> yyyy-01-01 (a missing month or day is 01)
-    (r"^([0-9]{4})$", "$1-01"),
-    (r"^([0-9]{4}[-/][0-9]{2})$", "$1-01"),
-    # a date alone is midnight
-    (r"^([0-9]{4}[-/][0-9]{2}[-/][0-9]{2})$", "$1 00:00:00"),
-    # HH:mm -> HH:mm:00
-    (r"^([0-9]{4}[-/][0-9]{2}[-/][0-9]{2}[ T][0-9]{2}:[0-9]{2})(?=$|Z|[+-])", "$1:00"),
-    # no zone means UTC
-    (r"^(.{19}(\.[0-9]+)?)$", "$1Z"),
-    # anything not in canonical form now is not a booking time: blank it
-    (r"^(?![0-9]{4}[-/][0-9]{2}[-/][0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$).*$", ""),
+# The accepted grammar once a compact date is dashed; separators may be '-' or '/'.
+_ACCEPTED = (
+    r"^[0-9]{4}([-/][0-9]{2}([-/][0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?$"
 )
+# Completes a partial wall-clock value: missing month or day is 01, missing time 00:00:00.
+_TEMPLATE = "0000-01-01 00:00:00"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -54,20 +44,131 @@ _SHAPES = (
 )
 
 
-def parse_booking_time(c: Column | str) -> Column:
-    """Parse a raw booking time into a UTC instant (``TIMESTAMP``), null when unparseable.
-
-    The trimmed text is rewritten to ``yyyy-MM-dd HH:mm:ss[.f](Z|+HH:mm)``
-    (text outside the grammar becomes '') and cast to a timestamp.  The cast
-    is strict -- it rejects impossible dates, hours, minutes, seconds and
-    offsets -- applies the offset and keeps microseconds.  Each step uses the
-    previous one exactly once, so the expression stays linear in size even
-    when the optimizer copies it into a pushed-down filter.
+def canonical_booking_time(c: Column | str) -> Column:
+    """Rewrite a raw booking time to ``yyyy-MM-dd HH:mm:ss[.f](Z|+HH:mm)``, or null outside the grammar.
+
+    One regex checks the grammar; everything else is plain string work:
+    a compact ``yyyyMMdd`` date is dashed, the zone is split off the end,
+    and the wall-clock part is laid over ``0000-01-01 00:00:00`` so that a
+    missing month, day or time takes the template's value.
     """
-    t = strip_space(F.col(c) if isinstance(c, str) else c)
-    for pattern, replacement in _CANONICAL_STEPS:
-        t = F.regexp_replace(t, pattern, replacement)
-    return F.translate(t, "/", "-").try_cast("timestamp")
+    raw = strip_space(F.col(c) if isinstance(c, str) else c)
+    compact = F.substring(raw, 5, 1).between("0", "9") & (
+        (F.length(raw) == 8) | F.substring(raw, 9, 1).isin(" ", "T")
+    )
+    t = F.when(
+        compact, F.concat(F.substring(raw, 1, 4), F.lit("-"), F.substring(raw, 5, 2), F.lit("-"), F.substring(raw, 7, 64))
+    ).otherwise(raw)
+    n = F.length(t)
+    zone = (
+        F.when(t.endswith("Z"), F.lit("Z"))
+        .when((n > 16) & F.substring(t, -6, 1).isin("+", "-"), F.substring(t, -6, 6))
+        .otherwise(F.lit(""))
+    )
+    wall = F.translate(F.substring(t, F.lit(1), n - F.length(zone)), "/T", "- ")
+    # Text outside the grammar nulls the result through ``concat``; keeping
+    # every use of ``t`` outside conditional branches lets code generation
+    # compute it once per row.
+    return F.concat(
+        F.overlay(F.lit(_TEMPLATE), wall, 1),
+        F.when(zone == "", F.lit("Z")).otherwise(zone),
+        F.when(t.rlike(_ACCEPTED), F.lit("")),
+    )
+
+
+def _two_digits(c: Column, pos: int) -> Column:
+    # The canonical text holds ASCII digits at fixed places; reading them by
+    # code point avoids a string-to-number parse per field.
+    return (F.ascii(F.substring(c, pos, 1)) - 48) * 10 + (F.ascii(F.substring(c, pos + 1, 1)) - 48)
+
+
+_TEMP = ("_bt", "_bt_day", "_bt_clock", "_bt_tail", "_bt_secs", "_bt_clock_ok", "_bt_zone", "_bt_frac",
+         "_bt_offset", "_bt_zone_ok")
+
+
+def with_booking_time(df: DataFrame, source: str, target: str = "created_utc") -> DataFrame:
+    """Add ``target``, the UTC instant of the raw booking time in column ``source`` (null if unparseable).
+
+    The canonical text is split by position in a few small projections: a
+    strict date cast (rejecting impossible days), hour, minute and second
+    read digit by digit and range-checked, and the offset applied in
+    integer arithmetic.  Keeping each projection small keeps the generated
+    methods small enough for the JIT compiler; no time-zone lookup runs per
+    row and the session time zone plays no part.
+    """
+    df = df.withColumn("_bt", canonical_booking_time(source))
+    df = (
+        df.withColumn("_bt_day", F.unix_date(F.substring("_bt", 1, 10).try_cast("date")))
+        .withColumn("_bt_clock", F.substring("_bt", 12, 8))
+        .withColumn("_bt_tail", F.substring("_bt", 20, 64))
+    )
+    clock = F.col("_bt_clock")
+    hour, minute, second = _two_digits(clock, 1), _two_digits(clock, 4), _two_digits(clock, 7)
+    tail = F.col("_bt_tail")
+    df = (
+        df.withColumn("_bt_secs", hour * 3600 + minute * 60 + second)
+        .withColumn("_bt_clock_ok", (hour <= 23) & (minute <= 59) & (second <= 59))
+        .withColumn("_bt_zone", F.when(tail.endswith("Z"), F.lit("Z")).otherwise(F.substring(tail, -6, 6)))
+    )
+    zone = F.col("_bt_zone")
+    zone_h, zone_m = _two_digits(zone, 2), _two_digits(zone, 5)
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    df = (
+        df.withColumn(
+            "_bt_frac", F.rpad(F.substring(F.substring(tail, F.lit(1), F.length(tail) - F.length(zone)), 2, 6), 6, "0")
+        )
+        .withColumn("_bt_offset", F.when(zone == "Z", F.lit(0)).otherwise(sign * (zone_h * 60 + zone_m)))
+        .withColumn(
+            "_bt_zone_ok", (zone == "Z") | ((zone_m <= 59) & ((zone_h < 18) | ((zone_h == 18) & (zone_m == 0))))
+        )
+    )
+    frac = F.col("_bt_frac")
+    micros = F.lit(0)
+    for i in range(6):
+        micros = micros * 10 + (F.ascii(F.substring(frac, i + 1, 1)) - 48)
+    valid = F.col("_bt_clock_ok") & F.col("_bt_zone_ok")
+    instant = F.timestamp_micros(
+        F.col("_bt_day").cast("long") * _MICROS_PER_DAY
+        + (F.col("_bt_secs").cast("long") - F.col("_bt_offset").cast("long") * 60) * 1_000_000
+        + micros.cast("long")
+        + F.when(valid, F.lit(0).cast("long"))
+    )
+    return df.withColumn(target, instant).drop(*_TEMP)
+
+
+def instant_from_canonical(t: Column | str) -> Column:
+    """The UTC instant of a canonical booking time (see :func:`canonical_booking_time`).
+
+    A single-expression form of :func:`with_booking_time`, for use where a
+    column expression is needed; prefer :func:`with_booking_time` on large
+    inputs.
+    """
+    t = F.col(t) if isinstance(t, str) else t
+    day = F.substring(t, 1, 10).try_cast("date")
+    clock = F.substring(t, 12, 8)
+    hour, minute, second = _two_digits(clock, 1), _two_digits(clock, 4), _two_digits(clock, 7)
+    rest = F.substring(t, 20, 64)
+    zone = F.when(rest.endswith("Z"), F.lit("Z")).otherwise(F.substring(rest, -6, 6))
+    frac = F.rpad(F.substring(F.substring(rest, F.lit(1), F.length(rest) - F.length(zone)), 2, 6), 6, "0")
+    micros = F.lit(0)
+    for i in range(6):
+        micros = micros * 10 + (F.ascii(F.substring(frac, i + 1, 1)) - 48)
+    zone_h, zone_m = _two_digits(zone, 2), _two_digits(zone, 5)
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = F.when(zone == "Z", F.lit(0)).otherwise(sign * (zone_h * 60 + zone_m))
+    zone_ok = (zone == "Z") | ((zone_m <= 59) & ((zone_h < 18) | ((zone_h == 18) & (zone_m == 0))))
+    valid = (hour <= 23) & (minute <= 59) & (second <= 59) & zone_ok
+    utc_micros = (
+        F.unix_date(day).cast("long") * _MICROS_PER_DAY
+        + ((hour * 3600 + minute * 60 + second).cast("long") - offset_minutes.cast("long") * 60) * 1_000_000
+        + micros.cast("long")
+    )
+    return F.timestamp_micros(utc_micros + F.when(valid, F.lit(0).cast("long")))
+
+
+def parse_booking_time(c: Column | str) -> Column:
+    """Parse a raw booking time into a UTC instant (``TIMESTAMP``), null when unparseable."""
+    return instant_from_canonical(canonical_booking_time(c))
 
 
 def utc_date(ts: Column | str) -> Column:

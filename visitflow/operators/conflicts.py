@@ -131,7 +131,7 @@ def resolve_run_conflicts(
     )
 
 
-def assign_row_ids(rows: DataFrame, first_id: int) -> DataFrame:
+def assign_row_ids(rows: DataFrame, first_id: int, file_bound: int | None = None) -> DataFrame:
     """Number new count rows from ``first_id`` in filename, clinic_id, appointment_date order.
 
     Per-file row counts (one row per file) are turned into offsets by a
@@ -147,7 +147,7 @@ def assign_row_ids(rows: DataFrame, first_id: int) -> DataFrame:
     )
     within = F.row_number().over(Window.partitionBy("filename").orderBy(*KEY))
     return (
-        rows.join(bounded_broadcast(offsets), "filename")
+        rows.join(bounded_broadcast(offsets, known_rows=file_bound), "filename")
         .withColumn("id", F.lit(first_id) + F.col("offset") + within - 1)
         .drop("offset")
     )

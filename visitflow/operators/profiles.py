@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.functions.text import NULL_TOKENS, is_null_token, normalize_clinic_id, strip_space
-from visitflow.functions.timestamps import parse_booking_time, timestamp_shape, utc_date
+from visitflow.functions.timestamps import timestamp_shape, utc_date, with_booking_time
 
 RAW_CELLS = ("appointment_id", "clinic_id", "patient_id", "created_at")
 
@@ -58,8 +58,7 @@ def clinic_spellings(rows: DataFrame) -> DataFrame:
 def parse_created_at_rows(rows: DataFrame) -> DataFrame:
     """Parsed booking times (UTC instant and date) with a ``parsed`` flag, per row with a value."""
     return (
-        rows.where(~is_null_token("created_at"))
-        .withColumn("created_utc", parse_booking_time("created_at"))
+        with_booking_time(rows.where(~is_null_token("created_at")), "created_at")
         .select(
             "path",
             "row_pos",
@@ -76,8 +75,7 @@ def offset_date_shifts(rows: DataFrame) -> DataFrame:
     offset = t.rlike(r"[+-][0-9]{2}:[0-9]{2}$") & ~t.rlike(r"[+-]00:00$")
     written = F.regexp_replace(F.substring(t, 1, 10), "/", "-").try_cast("date")
     return (
-        rows.where(~is_null_token("created_at") & offset)
-        .withColumn("created_utc", parse_booking_time("created_at"))
+        with_booking_time(rows.where(~is_null_token("created_at") & offset), "created_at")
         .select("path", "row_pos", written.alias("written_date"), utc_date("created_utc").alias("appointment_date"))
         .where(F.col("appointment_date").isNotNull() & (F.col("appointment_date") != F.col("written_date")))
     )

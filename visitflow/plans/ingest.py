@@ -81,23 +81,25 @@ def plan_ingest(
     as_of: _dt.date | str | None = None,
     *,
     max_driver_walk_rows: int = conflicts.MAX_DRIVER_WALK_ROWS,
+    file_bound: int | None = None,
 ) -> IngestPlan:
     """Plan a run over ``manifest`` (one row per landing file, with ``header``) and its ``rows``.
 
     ``ledger`` and ``stored_counts`` are the state before the run (either may
     be empty).  Candidates are root ``*.csv`` files whose name is not in the
-    ledger.
+    ledger.  ``file_bound``, when known, bounds the number of candidate files
+    and spares the size checks of file-level broadcasts.
     """
     as_of = as_date(as_of)
     candidates = files.find_new_files(manifest, ledger).select("filename").cache()
-    scoped = manifest.join(bounded_broadcast(candidates), "filename", "left_semi")
-    assessment = quality.assess(scoped, rows, as_of)
+    scoped = manifest.join(bounded_broadcast(candidates, known_rows=file_bound), "filename", "left_semi")
+    assessment = quality.assess(scoped, rows, as_of, file_bound)
     ready = assessment.files.where(F.col("check").isNull()).select("filename")
     # Per-file clinic-day counts feed the conflict walk, the ids, the verdicts
     # and the write; they are far smaller than the rows, so keep them.
     counts = (
         quality.clean_and_count(assessment)
-        .join(bounded_broadcast(ready), "filename", "left_semi")
+        .join(bounded_broadcast(ready, known_rows=file_bound), "filename", "left_semi")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     decisions = conflicts.resolve_run_conflicts(counts, stored_counts, max_driver_walk_rows).cache()
@@ -105,7 +107,9 @@ def plan_ingest(
     top = stored_counts.agg(F.max("id")).first()[0]
     first_id = (top or 0) + 1
     accepted = decisions.where(F.col("accepted")).select("filename")
-    new_counts = conflicts.assign_row_ids(counts.join(bounded_broadcast(accepted), "filename", "left_semi"), first_id)
+    new_counts = conflicts.assign_row_ids(
+        counts.join(bounded_broadcast(accepted, known_rows=file_bound), "filename", "left_semi"), first_id, file_bound
+    )
 
     written = new_counts.groupBy("filename").agg(F.count(F.lit(1)).alias("n_written"))
     conflict_msg = F.format_string(
@@ -171,12 +175,15 @@ def run_ingest(
     readable = [r["filename"] for r in candidates if r["size_bytes"] > 0 and not r["filename"].startswith(("_", "."))]
     records = stage(scan_records(spark, landing_dir, readable, scan_columns), f"{staging}/records")
     scan = bind_records(records)
-    tagged = stage(quality.tag_rows(scan.rows, as_of), f"{staging}/tagged")
+    # Bound rows are staged before cleaning: the optimizer would otherwise fold
+    # the header-position CASE into every cleaning expression.
+    bound = stage(scan.rows, f"{staging}/rows")
+    tagged = stage(quality.tag_rows(bound, as_of), f"{staging}/tagged")
     manifest = manifest.join(scan.headers.select("filename", "header", "too_wide"), "filename", "left")
 
     plan = plan_ingest(
         manifest, tagged, ledger.select("filename", "processed_date", "status"), store.visible_counts(), as_of,
-        max_driver_walk_rows=max_driver_walk_rows,
+        max_driver_walk_rows=max_driver_walk_rows, file_bound=len(names),
     )
     verdicts = stage(plan.verdicts, f"{staging}/verdicts")
     store.write_counts(plan.new_counts, run_id)

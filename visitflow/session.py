@@ -48,15 +48,16 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_FILES) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_FILES, known_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only when it provably has at most ``max_rows`` rows.
 
-    The check is a bounded count (it stops reading after ``max_rows + 1``
-    rows), meant for file-level tables whose size is not known up front.
+    ``known_rows`` is an upper bound the caller already holds (for example
+    the number of files a run is reading); without one, a bounded count
+    (reading at most ``max_rows + 1`` rows) proves the size.  Meant for
+    file-level tables whose size is not fixed up front.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    bound = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
+    return F.broadcast(df) if bound <= max_rows else df
 
 
 def spread(df: DataFrame) -> DataFrame:

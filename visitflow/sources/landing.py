@@ -45,8 +45,9 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("modified_at", T.TimestampType(), False),
 ])
 
-# Default number of positional columns in the scan (header names + 1 spare).
-DEFAULT_SCAN_COLUMNS = 32
+# Default number of positional columns in the scan (header names + 1 spare);
+# booking exports carry 4 to 6 columns, and wider headers are reported.
+DEFAULT_SCAN_COLUMNS = 16
 # A cell text no export writes, used as the CSV null marker so that the null
 # handling stays under our control (see ``NULL_TOKENS``).
 _NO_NULL_MARKER = "\u0000"
@@ -183,14 +184,19 @@ def bind_records(records: DataFrame) -> LandingScan:
         *[F.array_position("header_names", c).cast("int").alias(f"pos_{c}") for c in REQUIRED_COLUMNS],
     )
     joined = records.join(bounded_broadcast(positions), "filename").where(F.col("rec") > F.col("header_rec"))
-    cells = F.array(*cols)
+
+    def cell_at(position: F.Column) -> F.Column:
+        # A CASE over the header position picks the positional column without
+        # building a per-row array; a position of 0 (name absent) gives null.
+        expr = F.when(position == 1, F.col(cols[0]))
+        for i, c in enumerate(cols[1:], start=2):
+            expr = expr.when(position == i, F.col(c))
+        return expr
+
     rows = joined.select(
         F.col("filename").alias("path"),
         (F.col("rec") - F.col("header_rec")).alias("row_pos"),
-        *[
-            F.when(F.col(f"pos_{c}") > 0, F.element_at(cells, F.greatest(F.col(f"pos_{c}"), F.lit(1)))).alias(c)
-            for c in REQUIRED_COLUMNS
-        ],
+        *[cell_at(F.col(f"pos_{c}")).alias(c) for c in REQUIRED_COLUMNS],
         "n_fields",
     )
     return LandingScan(headers=headers.drop("header_rec"), rows=rows)
