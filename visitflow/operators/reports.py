@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from visitflow.functions.timestamps import weekday_name
 
-_COUNT = F.col("appointment_count")
+_COUNT = "appointment_count"
 
 
 def daily_totals(counts: DataFrame) -> DataFrame:
