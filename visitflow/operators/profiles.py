@@ -123,3 +123,57 @@ GROUP BY clinic_id
 LEDGER_STATUS_SUMMARY_SQL = """
 SELECT processed_date, status, COUNT(DISTINCT filename) AS files FROM file_ledger GROUP BY 1, 2
 """
+
+_GRAMMAR_SQL = (
+    r"^([0-9]{4})(?:[-/]([0-9]{2})(?:[-/]([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2})"
+    r"(?::([0-9]{2})(?:[.]([0-9]+))?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?$"
+)
+
+# Field-by-field statement of the booking-time grammar: ranges are checked
+# explicitly and the instant is assembled with make_timestamp.
+_PARSED_SQL = f"""
+WITH src AS (
+  SELECT path, row_pos, created_at,
+         regexp_replace(regexp_replace(created_at, '^{_WS}+|{_WS}+$', '', 'g'),
+                        '^([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})($|[ T].*$)', '\\1-\\2-\\3\\4') AS t
+  FROM booking_rows WHERE created_at IS NOT NULL AND created_at NOT IN ({_TOKENS_SQL})
+), parts AS (
+  SELECT *, regexp_extract(t, '{_GRAMMAR_SQL}', ['y', 'mo', 'd', 'h', 'mi', 's', 'f', 'z']) AS g FROM src
+), nums AS (
+  SELECT *, g.y <> '' AS m,
+    TRY_CAST(NULLIF(g.y, '') AS INTEGER) AS yy,
+    COALESCE(TRY_CAST(NULLIF(g.mo, '') AS INTEGER), 1) AS mo,
+    COALESCE(TRY_CAST(NULLIF(g.d, '') AS INTEGER), 1) AS dd,
+    COALESCE(TRY_CAST(NULLIF(g.h, '') AS INTEGER), 0) AS hh,
+    COALESCE(TRY_CAST(NULLIF(g.mi, '') AS INTEGER), 0) AS mi,
+    COALESCE(TRY_CAST(NULLIF(g.s, '') AS INTEGER), 0) AS ss,
+    COALESCE(TRY_CAST(NULLIF(rpad(substr(g.f, 1, 6), 6, '0'), '000000') AS INTEGER), 0) AS micros,
+    CASE WHEN g.z IN ('', 'Z') THEN 0
+         ELSE (CASE WHEN substr(g.z, 1, 1) = '-' THEN -1 ELSE 1 END)
+              * (CAST(substr(g.z, 2, 2) AS INTEGER) * 60 + CAST(substr(g.z, 5, 2) AS INTEGER)) END AS off_min,
+    CASE WHEN g.z IN ('', 'Z') THEN TRUE
+         ELSE CAST(substr(g.z, 5, 2) AS INTEGER) <= 59
+              AND (CAST(substr(g.z, 2, 2) AS INTEGER) < 18
+                   OR (CAST(substr(g.z, 2, 2) AS INTEGER) = 18 AND substr(g.z, 5, 2) = '00')) END AS zone_ok
+  FROM parts
+)
+SELECT path, row_pos, created_at, t,
+  CASE WHEN m AND zone_ok AND mo BETWEEN 1 AND 12 AND hh <= 23 AND mi <= 59 AND ss <= 59
+            AND TRY(make_date(yy, mo, dd)) IS NOT NULL
+       THEN make_timestamp(yy, mo, dd, hh, mi, ss + micros / 1000000.0) - to_minutes(off_min) END AS utc
+FROM nums
+"""
+
+PARSE_CREATED_AT_SQL = f"""
+SELECT path, row_pos, utc AS created_utc, CAST(utc AS DATE) AS appointment_date, utc IS NOT NULL AS parsed
+FROM ({_PARSED_SQL})
+"""
+
+OFFSET_DATE_SHIFTS_SQL = f"""
+SELECT path, row_pos, written_date, appointment_date FROM (
+  SELECT path, row_pos, TRY_CAST(replace(substr(t, 1, 10), '/', '-') AS DATE) AS written_date,
+         CAST(utc AS DATE) AS appointment_date
+  FROM ({_PARSED_SQL})
+  WHERE utc IS NOT NULL AND regexp_matches(t, '[+-][0-9]{{2}}:[0-9]{{2}}$') AND NOT regexp_matches(t, '[+-]00:00$'))
+WHERE appointment_date <> written_date
+"""
