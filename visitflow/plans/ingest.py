@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -82,14 +83,19 @@ def plan_ingest(
     *,
     max_driver_walk_rows: int = conflicts.MAX_DRIVER_WALK_ROWS,
     file_bound: int | None = None,
+    materialize: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> IngestPlan:
     """Plan a run over ``manifest`` (one row per landing file, with ``header``) and its ``rows``.
 
     ``ledger`` and ``stored_counts`` are the state before the run (either may
     be empty).  Candidates are root ``*.csv`` files whose name is not in the
     ledger.  ``file_bound``, when known, bounds the number of candidate files
-    and spares the size checks of file-level broadcasts.
+    and spares the size checks of file-level broadcasts.  ``materialize``
+    keeps an intermediate result that several later steps read (the per-file
+    counts, the decisions and the new rows); by default it persists them,
+    and an ingest run stages them as parquet instead.
     """
+    keep = materialize or (lambda df, name: df.persist(StorageLevel.MEMORY_AND_DISK))
     as_of = as_date(as_of)
     candidates = files.find_new_files(manifest, ledger).select("filename").cache()
     scoped = manifest.join(bounded_broadcast(candidates, known_rows=file_bound), "filename", "left_semi")
@@ -97,18 +103,20 @@ def plan_ingest(
     ready = assessment.files.where(F.col("check").isNull()).select("filename")
     # Per-file clinic-day counts feed the conflict walk, the ids, the verdicts
     # and the write; they are far smaller than the rows, so keep them.
-    counts = (
-        quality.clean_and_count(assessment)
-        .join(bounded_broadcast(ready, known_rows=file_bound), "filename", "left_semi")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    counts = keep(
+        quality.clean_and_count(assessment).join(bounded_broadcast(ready, known_rows=file_bound), "filename", "left_semi"),
+        "counts",
     )
-    decisions = conflicts.resolve_run_conflicts(counts, stored_counts, max_driver_walk_rows).cache()
+    decisions = keep(conflicts.resolve_run_conflicts(counts, stored_counts, max_driver_walk_rows), "decisions")
 
     top = stored_counts.agg(F.max("id")).first()[0]
     first_id = (top or 0) + 1
     accepted = decisions.where(F.col("accepted")).select("filename")
-    new_counts = conflicts.assign_row_ids(
-        counts.join(bounded_broadcast(accepted, known_rows=file_bound), "filename", "left_semi"), first_id, file_bound
+    new_counts = keep(
+        conflicts.assign_row_ids(
+            counts.join(bounded_broadcast(accepted, known_rows=file_bound), "filename", "left_semi"), first_id, file_bound
+        ),
+        "new_counts",
     )
 
     written = new_counts.groupBy("filename").agg(F.count(F.lit(1)).alias("n_written"))
@@ -184,6 +192,7 @@ def run_ingest(
     plan = plan_ingest(
         manifest, tagged, ledger.select("filename", "processed_date", "status"), store.visible_counts(), as_of,
         max_driver_walk_rows=max_driver_walk_rows, file_bound=len(names),
+        materialize=lambda df, name: stage(df, f"{staging}/{name}"),
     )
     verdicts = stage(plan.verdicts, f"{staging}/verdicts")
     store.write_counts(plan.new_counts, run_id)
