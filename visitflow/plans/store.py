@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitflow.plans.ledger import current_entries
-from visitflow.session import bounded_broadcast
 
 ADOPTED_RUN = "adopted"
 
@@ -236,4 +235,4 @@ class TableStore:
         )
 
 
-__all__ = ["ADOPTED_RUN", "TableStore", "bounded_broadcast", "next_seq"]
+__all__ = ["ADOPTED_RUN", "TableStore", "next_seq"]

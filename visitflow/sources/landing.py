@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitflow.functions.text import NULL_TOKENS, null_if_token, strip_space
+from visitflow.functions.text import null_if_token, strip_space
 from visitflow.operators.files import REQUIRED_COLUMNS
 from visitflow.session import bounded_broadcast
 
@@ -49,7 +49,7 @@ MANIFEST_SCHEMA = T.StructType([
 # booking exports carry 4 to 6 columns, and wider headers are reported.
 DEFAULT_SCAN_COLUMNS = 16
 # A cell text no export writes, used as the CSV null marker so that the null
-# handling stays under our control (see ``NULL_TOKENS``).
+# handling stays under our control (see ``visitflow.functions.text.NULL_TOKENS``).
 _NO_NULL_MARKER = "\u0000"
 _GLOB_CHARS = re.compile(r"([\\\[\]{}*?])")
 
@@ -219,7 +219,6 @@ def read_landing_rows(scan: LandingScan, readable: DataFrame | None = None) -> D
 __all__ = [
     "DEFAULT_SCAN_COLUMNS",
     "LandingScan",
-    "NULL_TOKENS",
     "bind_records",
     "glob_escape",
     "list_landing_folder",
