@@ -116,7 +116,7 @@ def malformed_lines(manifest: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- the same results as DuckDB SQL ---------------------------------------
 # The same results over views named landing_files, file_ledger and booking_rows.
 
 _WS = r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
