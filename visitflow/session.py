@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for one job's working tables."""
+    """A fresh sub-folder of the checkpoint folder for one job's working tables.
+
+    Only a session that runs in this process alone (a ``local`` master) may do
+    without the setting; it gets a temporary folder.
+    """
     root = checkpoint_root(spark)
+    if root is None and spark.sparkContext.master.split("[")[0] == "local":
+        return tempfile.mkdtemp(prefix=f"{label}-")
     if root is None:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for working tables"
