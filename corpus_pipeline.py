@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.llm import mixing, packing, quality
+from visitflow.llm import mixing, near_duplicates, packing, quality, repeats
 from visitflow.llm.staging import staged
 
 
@@ -21,6 +21,17 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality.with_score(docs, model).filter(F.col("quality_score") >= quality.ACCEPTED_FROM).select(docs.columns)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies, the one with the smallest id."""
+    copies = near_duplicates.near_duplicates(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("copy_id"))
+    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove passages that several documents share, and count the characters that stay."""
+    return repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics meet their target shares."""
     return mixing.with_probability(docs).filter(mixing.chosen()).select(docs.columns)
@@ -33,6 +44,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 STAGES = [
     ("quality classifier", drop_poor_documents),
+    ("near-duplicates", drop_near_copies),
+    ("repeated passages", cut_repeated_passages),
     ("mixing", mix_sources),
     ("packing", pack_sequences),
 ]

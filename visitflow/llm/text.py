@@ -55,11 +55,34 @@ def _byte_values() -> np.ndarray:
     return values[LOWER]
 
 
+def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums that give the hash of any run of bytes, and the factors that make it independent of its place."""
+    n = len(data)
+    size = 1 << max(18, (n - 1).bit_length())
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * _BASE * _powers(size, int(_BASE))[:n], out=sums[1:])
+    return sums, _powers(size, int(_BASE_INVERSE))
+
+
+def grams(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash every run of `width` bytes. Unlike words, letters keep their case."""
+    if len(data) < width:
+        return np.zeros(0, np.uint64)
+    sums, factors = _sums(data)
+    return mix((sums[width:] - sums[:-width]) * factors[: len(data) - width + 1])
+
+
+def spans_hash(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash the bytes from each `begin` to its `end`."""
+    sums, factors = _sums(data)
+    return mix((sums[end] - sums[begin]) * factors[begin] + (end - begin).astype(np.uint64))
+
+
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts of a string column, and each text's start with the end; null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     if data is None or not len(column):
