@@ -27,7 +27,10 @@ ANCHOR = 64
 #: The merge compares a window in so many symbols.
 SYMBOLS = 4
 #: Stretches of text that one task merges at a time, and that one shard holds.
-TASK_STRETCHES, SHARD_STRETCHES = 16_384, 4_096
+TASK_STRETCHES, SHARD_STRETCHES = 4_096, 1_024
+
+#: Text searched for anchors at a time. Places in it must fit into the low bits of a hash.
+BLOCK = 1 << 20
 
 _STRETCH = "doc_id long, start long, windows int, anchor long, content long"
 _AT = np.uint64((1 << 24) - 1)
@@ -63,12 +66,12 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
 def _cut(docs: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text.slices(batch, size=4 << 20):
+            for part in text.slices(batch, size=BLOCK):
                 ids = part.column("doc_id").to_numpy()
                 data, offsets = text.utf8(part.column("text"))
-                # longer texts than places fit into a hash are read in overlapping parts
-                for low in range(0, max(len(data), 1), 1 << 23):
-                    high = min(len(data), low + (1 << 23) + length - 1)
+                # a longer text is read in overlapping parts
+                for low in range(0, max(len(data), 1), BLOCK):
+                    high = min(len(data), low + BLOCK + length - 1)
                     owner, start, windows, anchor, content = stretches(data[low:high], np.clip(offsets - low, 0, high - low), length)
                     start = start + np.maximum(0, low - offsets[:-1])[owner]
                     columns = [pa.array(ids[owner]), pa.array(start), pa.array(windows.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))]
