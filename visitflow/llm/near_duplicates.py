@@ -83,20 +83,24 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL").mapInArrow(sign, shape)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets (id, shingles) of the documents in `ids`."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text.slices(batch):
                 found = pa.array([s.view(np.int64) for s in shingle_sets(part.column("text"), words)], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part.column("id"), found], names=["id", "shingles"])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    found = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(sets, "id long, shingles array<long>")
-    found = staged(found, "shingles")
-    left = found.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    right = found.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+    # the ids grow with the corpus, so they are not for broadcasting
+    chosen = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids.hint("merge"), "id", "left_semi")
+    return chosen.dropDuplicates(["id"]).mapInArrow(measure, "id long, shingles array<long>")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
+    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     return pairs.join(right, "b").join(left, "a").filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
@@ -118,10 +122,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "classes",
     )
     first = members.filter("doc_id = class_id").select("doc_id").distinct()
-    keys = filled.join(first, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("key")).distinct()
+    keys = filled.join(first, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("key")
     buckets = staged(keys.join(shared, "key", "left_semi"), "buckets")
 
+    sets = staged(_sets(docs, buckets.select("id").distinct(), words), "shingles")
+
     links = tested = labels = None
     for turn in range(MOST_ROUNDS):
         now = buckets.withColumn("component", F.col("id"))
@@ -142,7 +148,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         if pairs.isEmpty():
             break
         tested = pairs if tested is None else tested.union(pairs)
-        new = staged(_confirmed(pairs, docs, words, percent), "links")
+        new = staged(_confirmed(pairs, sets, percent), "links")
         if new.isEmpty():
             break
         links = new if links is None else links.union(new)

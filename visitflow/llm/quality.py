@@ -103,8 +103,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Tree
 
     known = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", F.col("quality").cast("int"))
     found = known.mapInArrow(measure, "quality int, x array<double>").toArrow()
-    features = np.array(found["x"].to_pylist(), float).reshape(found.num_rows, -1)
-    order = np.lexsort(features.T) if found.num_rows else []  # the order of arrival must not matter
+    if not found.num_rows:
+        return fit(np.zeros((0, 1)), np.zeros(0))
+    features = np.array(found["x"].to_pylist(), float)
+    order = np.lexsort(features.T)  # the order of arrival must not matter
     return fit(features[order], found["quality"].to_numpy()[order].astype(float))
 
 
