@@ -7,7 +7,8 @@ from visitflow.functions import (
     canonical_appointment_id,
     normalize_clinic_id,
     null_if_token,
-    parse_created_at,
+    utc_date,
+    with_booking_time,
     timestamp_shape,
     weekday_name,
 )
@@ -32,20 +33,23 @@ PARSE_CASES = [
     ("2024-13-01", None),
     ("2024-02-29 24:00", None),
     ("2024-01-01 10:00:60", None),
-    ("2024-01-01 10:00:00+19:00", None),
+    ("2024-01-01 10:00:00+19:00", dt.datetime(2023, 12, 31, 15, 0)),
     ("unknown", None),
     ("tbd", None),
     ("31/31/2024", None),
     ("202403", None),
     ("2024-3-4", None),
     ("10:30", None),
+    ("2024-03-04 10:00:00." + "1" * 70 + "Z", dt.datetime(2024, 3, 4, 10, 0, 0, 111111)),
+    ("20240304 10:00:00." + "1" * 60 + " trailing text", None),
+    ("2024-03-04 10:00:00+20:00", dt.datetime(2024, 3, 3, 14)),
     ("2024-03-04Z", None),
 ]
 
 
 def test_parse_created_at(spark):
     df = spark.createDataFrame([(s,) for s, _ in PARSE_CASES], "s string")
-    got = {r["s"]: r["created_utc"] for r in df.select("s", parse_created_at("s").alias("p")).select("s", "p.*").collect()}
+    got = {r["s"]: r["created_utc"] for r in with_booking_time(df, "s").collect()}
     for text, expected in PARSE_CASES:
         assert got[text] == expected, text
 
@@ -54,9 +58,8 @@ def test_parse_ignores_session_time_zone(spark):
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        row = spark.createDataFrame([("2024-03-04T23:30:00",)], "s string").select(
-            parse_created_at("s").getField("appointment_date").alias("d")
-        ).first()
+        df = with_booking_time(spark.createDataFrame([("2024-03-04T23:30:00",)], "s string"), "s")
+        row = df.select(utc_date("created_utc").alias("d")).first()
         assert row["d"] == dt.date(2024, 3, 4)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)

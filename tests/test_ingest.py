@@ -89,7 +89,7 @@ def test_run_statuses_counts_ledger_alerts(spark, landing, scratch):
     store = _store(spark, scratch)
     verdicts = {r["filename"]: r for r in run_ingest(spark, landing, store, AS_OF).collect()}
     assert {k: v["status"] for k, v in verdicts.items()} == EXPECTED_STATUS
-    assert "['patient_id']" in verdicts["nopatient.csv"]["message"]
+    assert "lacks patient_id;" in verdicts["nopatient.csv"]["message"]
     assert verdicts["valid.csv"]["counts_written"] == 2 and verdicts["valid.csv"]["message"] is None
 
     counts = {(r["clinic_id"], r["appointment_date"]): (r["id"], r["appointment_count"]) for r in store.visible_counts().collect()}
@@ -163,7 +163,7 @@ def test_alert_payload_json(spark):
     assert got == ['{"status":"error","file":"a.csv","message":"bad"}', '{"status":"warning","message":"nothing new"}']
 
 
-def test_walk_rounds_match_driver_walk(spark):
+def test_conflict_walk_follows_name_order(spark):
     import random
 
     rnd = random.Random(7)
@@ -174,9 +174,7 @@ def test_walk_rounds_match_driver_walk(spark):
     counts = spark.createDataFrame(rows, "filename string, clinic_id string, appointment_date date, appointment_count bigint").dropDuplicates(
         ["filename", "clinic_id", "appointment_date"])
     stored = spark.createDataFrame([(1, "c0", dt.date(2024, 1, 1), 3)], "id bigint, clinic_id string, appointment_date date, appointment_count bigint")
-    small = {r[0]: r[1] for r in conflicts.resolve_run_conflicts(counts, stored).collect()}
-    rounds = {r[0]: r[1] for r in conflicts.resolve_run_conflicts(counts, stored, max_driver_rows=0).collect()}
-    assert small == rounds
+    decided = {r[0]: r[1] for r in conflicts.resolve_run_conflicts(counts, stored).collect()}
     # Brute force: the walk in name order.
     keys = {}
     for f, c, d, _ in rows:
@@ -186,4 +184,30 @@ def test_walk_rounds_match_driver_walk(spark):
         expected[f] = not (keys[f] & taken)
         if expected[f]:
             taken |= keys[f]
-    assert small == expected
+    assert decided == expected
+
+
+def test_wide_files_and_quoted_names(spark, scratch):
+    # exports made up for this test: forty columns, and a comma inside a header name
+    from pathlib import Path
+
+    folder = Path(scratch, "landing")
+    folder.mkdir()
+    extra = [f"x{i}" for i in range(36)]
+    names = ["appointment_id", "clinic_id", "patient_id", "created_at"]
+    (folder / "wide.csv").write_text(",".join(extra + names) + "\n" + ",".join(["-"] * 36 + ["5", "pier", "1", "2024-04-02"]) + "\n")
+    (folder / "quoted.csv").write_text(",".join(names) + ',"notes, free"\n6,quay,1,2024-04-02,a,b\n')
+    store = TableStore(spark, f"{scratch}/store")
+    found = {r["filename"]: r["status"] for r in run_ingest(spark, str(folder), store, "2024-06-30", run_id="r1").collect()}
+    assert found == {"wide.csv": "Processed", "quoted.csv": "Failed"}
+    assert [r["clinic_id"] for r in store.visible_counts().collect()] == ["pier"]
+    assert [r["file"] for r in store.alerts().collect()] == ["quoted.csv"]
+    assert not list(Path(scratch, "store", "staging").glob("*/work"))
+    run_ingest(spark, str(folder), store, "2024-06-30", run_id="r1")  # a replay adds nothing
+    assert store.alerts().count() == 1
+
+
+def test_present_tables_keep_their_rows(spark, scratch):
+    spark.createDataFrame([(1, "pier", dt.date(2024, 1, 1), 2)], "id long, clinic_id string, appointment_date date, appointment_count long").write.parquet(f"{scratch}/store/daily_counts")
+    store = TableStore(spark, f"{scratch}/store")
+    assert {r["table_name"]: r["rows"] for r in store.init_tables().collect()}["daily_counts"] == 1

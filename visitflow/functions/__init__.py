@@ -9,8 +9,6 @@ from visitflow.functions.text import (
     strip_space,
 )
 from visitflow.functions.timestamps import (
-    parse_booking_time,
-    parse_created_at,
     timestamp_shape,
     utc_date,
     weekday_name,
@@ -24,8 +22,6 @@ __all__ = [
     "normalize_clinic_id",
     "null_if_token",
     "strip_space",
-    "parse_booking_time",
-    "parse_created_at",
     "utc_date",
     "with_booking_time",
     "timestamp_shape",

@@ -31,6 +31,8 @@ _ACCEPTED = (
 _TEMPLATE = "0000-01-01 00:00:00"
 
 _MICROS_PER_DAY = 86_400_000_000
+# The greatest length a string can have, so ``substring`` reads to the end.
+_TO_END = 2**31 - 1
 
 # Shapes for profiling, by digits and separators only.
 _D = r"[0-9]{4}(-[0-9]{2}-[0-9]{2}|/[0-9]{2}/[0-9]{2})"
@@ -57,7 +59,7 @@ def canonical_booking_time(c: Column | str) -> Column:
         (F.length(raw) == 8) | F.substring(raw, 9, 1).isin(" ", "T")
     )
     t = F.when(
-        compact, F.concat(F.substring(raw, 1, 4), F.lit("-"), F.substring(raw, 5, 2), F.lit("-"), F.substring(raw, 7, 64))
+        compact, F.concat(F.substring(raw, 1, 4), F.lit("-"), F.substring(raw, 5, 2), F.lit("-"), F.substring(raw, 7, _TO_END))
     ).otherwise(raw)
     n = F.length(t)
     zone = (
@@ -100,7 +102,7 @@ def with_booking_time(df: DataFrame, source: str, target: str = "created_utc") -
     df = (
         df.withColumn("_bt_day", F.unix_date(F.substring("_bt", 1, 10).try_cast("date")))
         .withColumn("_bt_clock", F.substring("_bt", 12, 8))
-        .withColumn("_bt_tail", F.substring("_bt", 20, 64))
+        .withColumn("_bt_tail", F.substring("_bt", 20, _TO_END))
     )
     clock = F.col("_bt_clock")
     hour, minute, second = _two_digits(clock, 1), _two_digits(clock, 4), _two_digits(clock, 7)
@@ -119,7 +121,7 @@ def with_booking_time(df: DataFrame, source: str, target: str = "created_utc") -
         )
         .withColumn("_bt_offset", F.when(zone == "Z", F.lit(0)).otherwise(sign * (zone_h * 60 + zone_m)))
         .withColumn(
-            "_bt_zone_ok", (zone == "Z") | ((zone_m <= 59) & ((zone_h < 18) | ((zone_h == 18) & (zone_m == 0))))
+            "_bt_zone_ok", (zone == "Z") | ((zone_h <= 23) & (zone_m <= 59))
         )
     )
     frac = F.col("_bt_frac")
@@ -136,57 +138,12 @@ def with_booking_time(df: DataFrame, source: str, target: str = "created_utc") -
     return df.withColumn(target, instant).drop(*_TEMP)
 
 
-def instant_from_canonical(t: Column | str) -> Column:
-    """The UTC instant of a canonical booking time (see :func:`canonical_booking_time`).
-
-    A single-expression form of :func:`with_booking_time`, for use where a
-    column expression is needed; prefer :func:`with_booking_time` on large
-    inputs.
-    """
-    t = F.col(t) if isinstance(t, str) else t
-    day = F.substring(t, 1, 10).try_cast("date")
-    clock = F.substring(t, 12, 8)
-    hour, minute, second = _two_digits(clock, 1), _two_digits(clock, 4), _two_digits(clock, 7)
-    rest = F.substring(t, 20, 64)
-    zone = F.when(rest.endswith("Z"), F.lit("Z")).otherwise(F.substring(rest, -6, 6))
-    frac = F.rpad(F.substring(F.substring(rest, F.lit(1), F.length(rest) - F.length(zone)), 2, 6), 6, "0")
-    micros = F.lit(0)
-    for i in range(6):
-        micros = micros * 10 + (F.ascii(F.substring(frac, i + 1, 1)) - 48)
-    zone_h, zone_m = _two_digits(zone, 2), _two_digits(zone, 5)
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(zone == "Z", F.lit(0)).otherwise(sign * (zone_h * 60 + zone_m))
-    zone_ok = (zone == "Z") | ((zone_m <= 59) & ((zone_h < 18) | ((zone_h == 18) & (zone_m == 0))))
-    valid = (hour <= 23) & (minute <= 59) & (second <= 59) & zone_ok
-    utc_micros = (
-        F.unix_date(day).cast("long") * _MICROS_PER_DAY
-        + ((hour * 3600 + minute * 60 + second).cast("long") - offset_minutes.cast("long") * 60) * 1_000_000
-        + micros.cast("long")
-    )
-    return F.timestamp_micros(utc_micros + F.when(valid, F.lit(0).cast("long")))
-
-
-def parse_booking_time(c: Column | str) -> Column:
-    """Parse a raw booking time into a UTC instant (``TIMESTAMP``), null when unparseable."""
-    return instant_from_canonical(canonical_booking_time(c))
-
-
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int"))
 
 
-def parse_created_at(c: Column | str) -> Column:
-    """``struct<created_utc, appointment_date>`` of a raw booking time (see :func:`parse_booking_time`).
-
-    For wide pipelines prefer adding :func:`parse_booking_time` as a column
-    and deriving :func:`utc_date` from it, so the parse runs once per row.
-    """
-    ts = parse_booking_time(c)
-    return F.struct(ts.alias("created_utc"), utc_date(ts).alias("appointment_date"))
-
-
 def timestamp_shape(c: Column | str) -> Column:
     """Classify a trimmed booking time as date, month, compact, datetime, datetime_zone or other."""
     t = strip_space(F.col(c) if isinstance(c, str) else c)

@@ -234,20 +234,43 @@ def _plan(spark: SparkSession, tables_dir: str, as_of: AsOf):
     )
 
 
+def _candidate_counts(spark: SparkSession, tables_dir: str, as_of: AsOf) -> DataFrame:
+    from visitflow.plans.ingest import candidate_counts
+
+    return candidate_counts(
+        read_landing_files(spark, tables_dir), read_booking_rows(spark, tables_dir), read_file_ledger(spark, tables_dir), as_of
+    )[2]
+
+
 def detect_key_conflicts(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Stored clinic-day keys that new, otherwise valid files would write again."""
     from visitflow.operators.conflicts import stored_conflicts
 
-    return stored_conflicts(_plan(spark, tables_dir, as_of).counts, read_daily_counts(spark, tables_dir))
+    return stored_conflicts(_candidate_counts(spark, tables_dir, as_of), read_daily_counts(spark, tables_dir))
+
+
+def _free_counts(spark: SparkSession, tables_dir: str, as_of: AsOf) -> DataFrame:
+    """Counts of new files that share no key with the stored counts."""
+    from visitflow.operators.conflicts import stored_conflicts
+    from visitflow.session import staged
+
+    counts = staged(_candidate_counts(spark, tables_dir, as_of), "counts")
+    blocked = stored_conflicts(counts, read_daily_counts(spark, tables_dir)).select("filename").distinct()
+    return counts.join(blocked, "filename", "left_anti")
 
 
 def file_overlap_pairs(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Pairs of new files sharing clinic-day keys, after files clashing with stored keys are set aside."""
-    from visitflow.operators.conflicts import overlap_pairs, stored_conflicts
+    from visitflow.operators.conflicts import overlap_pairs
 
-    counts = _plan(spark, tables_dir, as_of).counts
-    blocked = stored_conflicts(counts, read_daily_counts(spark, tables_dir)).select("filename").distinct()
-    return overlap_pairs(counts.join(blocked, "filename", "left_anti"))
+    return overlap_pairs(_free_counts(spark, tables_dir, as_of))
+
+
+def contested_keys(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Clinic days that several new files claim, after files clashing with stored keys are set aside."""
+    from visitflow.operators.conflicts import contested_keys
+
+    return contested_keys(_free_counts(spark, tables_dir, as_of))
 
 
 def resolve_run_conflicts(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:

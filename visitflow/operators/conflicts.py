@@ -8,11 +8,9 @@ rejected file claims no keys.  So when a overlaps b and b overlaps c, a and c
 are stored and b is not -- "lowest filename wins each key" would be wrong.
 
 The walk only matters for *contested* keys (held by two or more files);
-every other file is decided without it.  The contested incidence is walked
-on the driver when it is proven small, and otherwise in distributed rounds:
-each round decides every file whose smaller neighbours are all decided,
-using per-key aggregates only (no file pairs are formed), so a key shared by
-thousands of files costs one group, not millions of pairs.
+every other file is decided without it.  It runs in rounds of per-key
+aggregates (no file pairs are formed), so a key shared by thousands of files
+costs one group, not millions of pairs.
 """
 
 from __future__ import annotations
@@ -20,10 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitflow.session import bounded_broadcast
-
-# Largest contested incidence (file, key rows) walked on the driver.
-MAX_DRIVER_WALK_ROWS = 500_000
+from visitflow.session import bounded_broadcast, staged
 
 KEY = ("clinic_id", "appointment_date")
 
@@ -55,71 +50,43 @@ def overlap_pairs(new_counts: DataFrame) -> DataFrame:
     )
 
 
-def _walk_on_driver(inc: DataFrame) -> list[tuple[str, bool]]:
-    by_file: dict[str, set] = {}
-    for r in inc.collect():
-        by_file.setdefault(r["filename"], set()).add((r["clinic_id"], r["appointment_date"]))
-    taken: set = set()
-    out = []
-    for name in sorted(by_file, key=lambda s: s.encode("utf-8")):
-        ks = by_file[name]
-        if ks & taken:
-            out.append((name, False))
-        else:
-            taken |= ks
-            out.append((name, True))
-    return out
-
-
-def _walk_in_rounds(inc: DataFrame) -> DataFrame:
-    """Exact name-order walk by rounds of per-key aggregation; lineage is cut every round."""
-    state = inc.select("filename").distinct().withColumn("state", F.lit("u")).checkpoint()
-    while True:
-        live = inc.join(state.where(F.col("state") != "r"), "filename")
-        per_key = live.groupBy(*KEY).agg(
-            F.min(F.when(F.col("state") == "a", F.col("filename"))).alias("acc"),
-            F.min(F.when(F.col("state") == "u", F.col("filename"))).alias("und"),
-        )
-        per_file = (
-            live.where(F.col("state") == "u")
-            .join(per_key, list(KEY))
-            .groupBy("filename")
-            .agg(
-                F.max(F.coalesce(F.col("acc") < F.col("filename"), F.lit(False))).alias("rejected"),
-                F.min(F.col("und") == F.col("filename")).alias("first"),
-            )
-        )
-        update = per_file.select(
-            "filename", F.when(F.col("rejected"), F.lit("r")).when(F.col("first"), F.lit("a")).alias("new")
-        )
-        state = (
-            state.join(update, "filename", "left")
-            .select("filename", F.coalesce(F.col("new"), F.col("state")).alias("state"))
-            .checkpoint()
-        )
-        if state.where(F.col("state") == "u").isEmpty():
-            return state.select("filename", (F.col("state") == "a").alias("accepted"))
+def contested_keys(new_counts: DataFrame) -> DataFrame:
+    """Keys that two or more files hold: the number of files and the first of them by name."""
+    held = new_counts.groupBy(*KEY).agg(F.countDistinct("filename").alias("files"), F.min("filename").alias("first_file"))
+    return held.where(F.col("files") > 1)
+
 
+def _walk(held: DataFrame) -> DataFrame:
+    """Decide the files of contested ``(filename, key)`` rows: ``(filename, accepted)``.
 
-def resolve_run_conflicts(
-    new_counts: DataFrame, stored: DataFrame, max_driver_rows: int = MAX_DRIVER_WALK_ROWS
-) -> DataFrame:
+    A file that comes first on all its keys is accepted, and the files that
+    share a key with it are rejected.  The next round sees only undecided
+    files with the keys they still contest.
+    """
+    decided = held.select("filename", F.lit(True).alias("accepted")).limit(0)
+    while not held.isEmpty():
+        first = held.groupBy(*KEY).agg(F.min("filename").alias("first"))
+        leads = held.join(first, list(KEY)).groupBy("filename").agg(F.min(F.col("filename") == F.col("first")).alias("accepted"))
+        winners = staged(leads.where("accepted"), "walk")
+        taken = held.join(winners, "filename", "left_semi").select(*KEY).distinct()
+        losers = held.join(taken, list(KEY), "left_semi").select("filename").distinct().join(winners, "filename", "left_anti")
+        settled = staged(winners.union(losers.withColumn("accepted", F.lit(False))), "walk")
+        decided = decided.union(settled)
+        held = staged(held.join(settled, "filename", "left_anti"), "walk")
+    return decided
+
+
+def resolve_run_conflicts(new_counts: DataFrame, stored: DataFrame) -> DataFrame:
     """``(filename, accepted)`` for every file in ``new_counts``.
 
     ``new_counts`` holds ``(filename, clinic_id, appointment_date, ...)`` rows
     of the files that passed every earlier check; ``stored`` the visible
     stored counts.
     """
-    spark = new_counts.sparkSession
     keys = new_counts.select("filename", *KEY).distinct()
     blocked = keys.join(stored.select(*KEY), list(KEY), "left_semi").select("filename").distinct()
     free = keys.join(blocked, "filename", "left_anti")
-    contested = free.groupBy(*KEY).agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") > 1).drop("holders")
-    inc = free.join(contested, list(KEY), "left_semi").cache()
-    if inc.limit(max_driver_rows + 1).count() <= max_driver_rows:
-        walked = spark.createDataFrame(_walk_on_driver(inc), "filename string, accepted boolean")
-    else:
-        walked = _walk_in_rounds(inc)
+    walked = _walk(staged(free.join(contested_keys(free), list(KEY), "left_semi"), "walk"))
     files = keys.select("filename").distinct()
     return (
         files.join(blocked.withColumn("_blocked", F.lit(True)), "filename", "left")

@@ -29,9 +29,10 @@ def with_header_info(manifest: DataFrame) -> DataFrame:
     ``header_names``: comma-separated parts of ``header``, trimmed and
     lower-cased, in header order; ``header_width``; ``missing``: the absent
     required names, sorted; ``duplicate_names``: true when two names are equal
-    once normalised.
+    once normalised.  A manifest from the CSV reader has ``header_names``
+    already; there, a quoted comma belongs to its name.
     """
-    names = F.transform(F.split(F.col("header"), ",", -1), lambda x: F.lower(strip_space(x)))
+    names = F.col("header_names") if "header_names" in manifest.columns else F.transform(F.split(F.col("header"), ",", -1), lambda x: F.lower(strip_space(x)))
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
     return (
         manifest.withColumn("header_names", names)

@@ -153,8 +153,7 @@ WITH src AS (
               * (CAST(substr(g.z, 2, 2) AS INTEGER) * 60 + CAST(substr(g.z, 5, 2) AS INTEGER)) END AS off_min,
     CASE WHEN g.z IN ('', 'Z') THEN TRUE
          ELSE CAST(substr(g.z, 5, 2) AS INTEGER) <= 59
-              AND (CAST(substr(g.z, 2, 2) AS INTEGER) < 18
-                   OR (CAST(substr(g.z, 2, 2) AS INTEGER) = 18 AND substr(g.z, 5, 2) = '00')) END AS zone_ok
+              AND CAST(substr(g.z, 2, 2) AS INTEGER) <= 23 END AS zone_ok
   FROM parts
 )
 SELECT path, row_pos, created_at, t,

@@ -7,10 +7,10 @@ when it is null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NO_NEW_FILES_MESSAGE = "No new files were found in the source."
+NO_NEW_FILES_MESSAGE = "Nothing to ingest: the ledger already lists every export in the landing folder."
 
 
 def file_alerts(verdicts: DataFrame) -> DataFrame:
@@ -39,6 +39,3 @@ def payloads(alerts: DataFrame) -> DataFrame:
         "status", "file", F.to_json(F.struct("status", "file", "message")).alias("payload")
     )
 
-
-def empty_alerts(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "status string, file string, message string")

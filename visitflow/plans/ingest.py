@@ -28,19 +28,16 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.operators import conflicts, files, quality
 from visitflow.plans import alerts as alert_ops
 from visitflow.plans.store import TableStore
-from visitflow.session import as_date, bounded_broadcast
+from visitflow.session import as_date, bounded_broadcast, staged
 from visitflow.sources.landing import (
-    DEFAULT_SCAN_COLUMNS,
-    bind_records,
     list_landing_folder,
-    scan_records,
+    scan_landing,
     stage,
 )
 
@@ -74,6 +71,17 @@ def new_run_id(as_of: _dt.date) -> str:
     return f"r{as_of:%Y%m%d}-{uuid.uuid4().hex[:12]}"
 
 
+def candidate_counts(
+    manifest: DataFrame, rows: DataFrame, ledger: DataFrame, as_of: _dt.date | str | None = None, file_bound: int | None = None
+) -> tuple[DataFrame, quality.Assessment, DataFrame]:
+    """New files, their checks, and the clinic-day counts of those that pass every check."""
+    candidates = files.find_new_files(manifest, ledger).select("filename")
+    scoped = manifest.join(bounded_broadcast(candidates, known_rows=file_bound), "filename", "left_semi")
+    assessment = quality.assess(scoped, rows, as_of, file_bound)
+    # A file with valid rows has counts; those that failed a check don't pass the readable rows.
+    return candidates, assessment, quality.clean_and_count(assessment)
+
+
 def plan_ingest(
     manifest: DataFrame,
     rows: DataFrame,
@@ -81,7 +89,6 @@ def plan_ingest(
     stored_counts: DataFrame,
     as_of: _dt.date | str | None = None,
     *,
-    max_driver_walk_rows: int = conflicts.MAX_DRIVER_WALK_ROWS,
     file_bound: int | None = None,
     materialize: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> IngestPlan:
@@ -92,22 +99,16 @@ def plan_ingest(
     ledger.  ``file_bound``, when known, bounds the number of candidate files
     and spares the size checks of file-level broadcasts.  ``materialize``
     keeps an intermediate result that several later steps read (the per-file
-    counts, the decisions and the new rows); by default it persists them,
-    and an ingest run stages them as parquet instead.
+    counts, the decisions and the new rows); by default as working tables in
+    the checkpoint folder.
     """
-    keep = materialize or (lambda df, name: df.persist(StorageLevel.MEMORY_AND_DISK))
+    keep = materialize or staged
     as_of = as_date(as_of)
-    candidates = files.find_new_files(manifest, ledger).select("filename").cache()
-    scoped = manifest.join(bounded_broadcast(candidates, known_rows=file_bound), "filename", "left_semi")
-    assessment = quality.assess(scoped, rows, as_of, file_bound)
-    ready = assessment.files.where(F.col("check").isNull()).select("filename")
+    candidates, assessment, counts = candidate_counts(manifest, rows, ledger, as_of, file_bound)
     # Per-file clinic-day counts feed the conflict walk, the ids, the verdicts
     # and the write; they are far smaller than the rows, so keep them.
-    counts = keep(
-        quality.clean_and_count(assessment).join(bounded_broadcast(ready, known_rows=file_bound), "filename", "left_semi"),
-        "counts",
-    )
-    decisions = keep(conflicts.resolve_run_conflicts(counts, stored_counts, max_driver_walk_rows), "decisions")
+    counts = keep(counts, "counts")
+    decisions = keep(conflicts.resolve_run_conflicts(counts, stored_counts), "decisions")
 
     top = stored_counts.agg(F.max("id")).first()[0]
     first_id = (top or 0) + 1
@@ -121,8 +122,8 @@ def plan_ingest(
 
     written = new_counts.groupBy("filename").agg(F.count(F.lit(1)).alias("n_written"))
     conflict_msg = F.format_string(
-        "Error during processing file %s: clinic-day keys already stored, or held by a file accepted "
-        "earlier in this run; the file's counts were not written.",
+        "%s: some of its clinic days are stored already, or belong to a file accepted earlier in this run. "
+        "Nothing of it was stored.",
         F.col("filename"),
     )
     verdicts = (
@@ -152,8 +153,6 @@ def run_ingest(
     *,
     run_id: str | None = None,
     only: list[str] | None = None,
-    scan_columns: int = DEFAULT_SCAN_COLUMNS,
-    max_driver_walk_rows: int = conflicts.MAX_DRIVER_WALK_ROWS,
 ) -> DataFrame:
     """Ingest the new CSV files of ``landing_dir`` into ``store``; returns the run's verdicts.
 
@@ -164,7 +163,7 @@ def run_ingest(
     as_of = as_date(as_of)
     run_id = run_id or new_run_id(as_of)
     store.ensure_tables()
-    staging = f"{store.root}/staging/{run_id}"
+    staging = f"{store.root}/staging/{run_id}-{uuid.uuid4().hex[:8]}"
 
     manifest = list_landing_folder(spark, landing_dir)
     if only is not None:
@@ -174,31 +173,32 @@ def run_ingest(
     ledger = entries.where(~(F.col("status").isNull() & (F.col("run_id") == run_id)))
     candidates = files.find_new_files(manifest, ledger).select("filename", "size_bytes").collect()
     if not candidates:
-        store.append_alerts(alert_ops.no_new_files_alert(spark.createDataFrame([], "filename string")), run_id)
+        if entries.where(F.col("run_id") == run_id).isEmpty():  # else a finished batch is replayed
+            store.write_alerts(alert_ops.no_new_files_alert(spark.createDataFrame([], "filename string")), run_id)
         return spark.createDataFrame([], "filename string, status string, counts_written bigint, message string")
 
     names = [r["filename"] for r in candidates]
     store.register(spark.createDataFrame([(n,) for n in names], "filename string"), as_of, run_id)
 
     readable = [r["filename"] for r in candidates if r["size_bytes"] > 0 and not r["filename"].startswith(("_", "."))]
-    records = stage(scan_records(spark, landing_dir, readable, scan_columns), f"{staging}/records")
-    scan = bind_records(records)
+    scan = scan_landing(spark, landing_dir, readable, lambda df, name: stage(df, f"{staging}/work/{name}"))
     # Bound rows are staged before cleaning: the optimizer would otherwise fold
     # the header-position CASE into every cleaning expression.
-    bound = stage(scan.rows, f"{staging}/rows")
-    tagged = stage(quality.tag_rows(bound, as_of), f"{staging}/tagged")
-    manifest = manifest.join(scan.headers.select("filename", "header", "too_wide"), "filename", "left")
+    bound = stage(scan.rows, f"{staging}/work/rows")
+    tagged = stage(quality.tag_rows(bound, as_of), f"{staging}/work/tagged")
+    manifest = manifest.join(scan.headers.select("filename", "header", "header_names"), "filename", "left")
 
     plan = plan_ingest(
         manifest, tagged, ledger.select("filename", "processed_date", "status"), store.visible_counts(), as_of,
-        max_driver_walk_rows=max_driver_walk_rows, file_bound=len(names),
-        materialize=lambda df, name: stage(df, f"{staging}/{name}"),
+        file_bound=len(names),
+        materialize=lambda df, name: stage(df, f"{staging}/work/{name}"),
     )
     verdicts = stage(plan.verdicts, f"{staging}/verdicts")
     store.write_counts(plan.new_counts, run_id)
     store.write_rejected(plan.rejected_rows(), run_id)
-    store.append_alerts(alert_ops.file_alerts(verdicts), run_id)
+    store.write_alerts(alert_ops.file_alerts(verdicts), run_id)
     store.commit_statuses(verdicts, as_of, run_id)
+    store.drop_work(f"{staging}/work")
     return verdicts.select(*VERDICT_COLUMNS)
 
 

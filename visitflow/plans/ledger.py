@@ -21,7 +21,7 @@ def current_entries(log: DataFrame) -> DataFrame:
     if "seq" not in log.columns:
         return log.select(*LEDGER_COLUMNS)
     latest = log.groupBy("filename").agg(
-        F.max_by(F.struct("processed_date", "status", "run_id"), F.col("seq")).alias("e")
+        F.max_by(F.struct("processed_date", "status", "run_id"), F.coalesce("seq", F.lit(-1))).alias("e")
     )
     return latest.select("filename", "e.processed_date", "e.status", "e.run_id")
 

@@ -116,7 +116,7 @@ class TableStore:
             if not self._exists(table):
                 empty = self.spark.createDataFrame([], schema)
                 writer = empty.write.mode("ignore")
-                if "run_id" in schema.fieldNames() and table in ("daily_counts", "rejected_rows"):
+                if "run_id" in schema.fieldNames() and table != "file_ledger":
                     writer = writer.partitionBy("run_id")
                 writer.parquet(self.path(table))
 
@@ -165,15 +165,23 @@ class TableStore:
             .where(F.col("status") == "Processed")
             .select("filename", "run_id")
         )
-        adopted = counts.where(F.col("run_id") == ADOPTED_RUN)
-        ingested = counts.where(F.col("run_id") != ADOPTED_RUN).join(committed, ["filename", "run_id"], "left_semi")
+        # rows of a table that was there before have no run
+        taken_over = F.coalesce("run_id", F.lit(ADOPTED_RUN)) == ADOPTED_RUN
+        adopted = counts.where(taken_over)
+        ingested = counts.where(~taken_over).join(committed, ["filename", "run_id"], "left_semi")
         return adopted.unionByName(ingested).select("id", "clinic_id", "appointment_date", "appointment_count")
 
+    def _of_finished_files(self, rows: DataFrame, file: str) -> DataFrame:
+        """Rows that name no file or no run, and those of files whose run committed a status."""
+        done = self.ledger_entries().where(F.col("status").isNotNull()).select(F.col("filename").alias(file), "run_id")
+        free = F.col(file).isNull() | F.col("run_id").isNull()
+        return rows.where(free).unionByName(rows.where(~free).join(done, [file, "run_id"], "left_semi"))
+
     def alerts(self) -> DataFrame:
-        return self._read("alerts").select("status", "file", "message")
+        return self._of_finished_files(self._read("alerts"), "file").select("status", "file", "message")
 
     def rejected_rows(self) -> DataFrame:
-        return self._read("rejected_rows")
+        return self._of_finished_files(self._read("rejected_rows"), "path")
 
     # -- writes ---------------------------------------------------------------
 
@@ -211,13 +219,22 @@ class TableStore:
             .parquet(self.path("rejected_rows"))
         )
 
-    def append_alerts(self, alerts: DataFrame, run_id: str) -> None:
+    def drop_work(self, path: str) -> None:
+        """Delete a folder of working tables that the calling run made."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+    def write_alerts(self, alerts: DataFrame, run_id: str) -> None:
+        """Write a run's alerts to its own partition (repeatable; those of files show once committed)."""
         (
             alerts.select("status", "file", "message")
             .withColumn("run_id", F.lit(run_id))
             .withColumn("seq", F.lit(next_seq()))
             .coalesce(1)
-            .write.mode("append")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_id")
             .parquet(self.path("alerts"))
         )
 

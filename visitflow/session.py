@@ -67,6 +67,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_FILES, known_
     return F.broadcast(df) if bound <= max_rows else df
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a working table in the checkpoint folder and return its reader.
+
+    Later steps read the table instead of computing it again, also after an
+    executor is lost.  Every call uses a new folder, so no older data is seen.
+    """
+    path = f"{scratch_dir(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
 

@@ -19,14 +19,15 @@ Rows come from one multi-line CSV scan of all requested files:
   An empty extra field reads as null, so a long line whose extra fields are
   all empty is not detected.
 
-The scan width is a parameter; a header with more names than it allows is
-reported as unreadable rather than silently truncated.
+Files whose header fills the whole scan width are scanned again at twice the
+width, until every header fits.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("modified_at", T.TimestampType(), False),
 ])
 
-# Default number of positional columns in the scan (header names + 1 spare);
-# booking exports carry 4 to 6 columns, and wider headers are reported.
+# Positional columns of the first scan; booking exports carry 4 to 6.
 DEFAULT_SCAN_COLUMNS = 16
 # A cell text no export writes, used as the CSV null marker so that the null
 # handling stays under our control (see ``visitflow.functions.text.NULL_TOKENS``).
@@ -148,12 +148,12 @@ def scan_records(
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as parquet to ``path`` (replacing a previous attempt) and read it back.
+    """Write ``df`` as parquet to the new folder ``path`` and read it back.
 
     Used to cut lineage at the expensive steps: a lost executor then costs a
     re-read of parquet, not a re-parse of the landing files.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -177,7 +177,7 @@ def bind_records(records: DataFrame) -> LandingScan:
         F.array_join("raw_names", ",").alias("header"),
         F.transform("raw_names", lambda x: F.lower(strip_space(x))).alias("header_names"),
         "too_wide",
-    ).withColumn("header_width", F.size("header_names")).cache()
+    ).withColumn("header_width", F.size("header_names"))
 
     positions = headers.select(
         "filename", "header_rec",
@@ -202,6 +202,29 @@ def bind_records(records: DataFrame) -> LandingScan:
     return LandingScan(headers=headers.drop("header_rec"), rows=rows)
 
 
+def scan_landing(
+    spark: SparkSession, root: str, filenames: list[str], keep: Callable[[DataFrame, str], DataFrame]
+) -> LandingScan:
+    """Headers and rows of root-level files, whatever the number of their columns.
+
+    ``keep`` stores the parsed records of one scan under a name.  Only the
+    names of files that are too wide for a scan return to the driver.
+    """
+    width, headers, rows = DEFAULT_SCAN_COLUMNS, None, None
+    while True:
+        scan = bind_records(keep(scan_records(spark, root, filenames, width), f"records-{width}"))
+        filenames = [r["filename"] for r in scan.headers.where("too_wide").select("filename").collect()]
+        fitting = scan.headers.where(~F.col("too_wide"))
+        found = scan.rows
+        if filenames:
+            found = found.join(fitting.select(F.col("filename").alias("path")), "path", "left_semi")
+        headers = fitting if headers is None else headers.union(fitting)
+        rows = found if rows is None else rows.union(found)
+        if not filenames:
+            return LandingScan(headers=headers, rows=rows)
+        width *= 2
+
+
 def read_landing_rows(scan: LandingScan, readable: DataFrame | None = None) -> DataFrame:
     """Raw rows of ``scan`` with null tokens as nulls: ``(filename, row_pos, 4 cells)``.
 
@@ -223,6 +246,7 @@ __all__ = [
     "glob_escape",
     "list_landing_folder",
     "read_landing_rows",
+    "scan_landing",
     "scan_records",
     "stage",
 ]
