@@ -67,7 +67,9 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
-def test_repeats_equal_every_window(docs, empty):
+@pytest.mark.parametrize("per_task", [4_096, 1])
+def test_repeats_equal_every_window(docs, empty, monkeypatch, per_task):
+    monkeypatch.setattr(repeats, "TASK_STRETCHES", per_task)  # 1: all shared anchors are too crowded for a task
     size = 200
     bodies = {row[0]: (row[1] or "").encode() for row in documents()}
     times = Counter(b[k : k + size] for b in bodies.values() for k in range(len(b) - size + 1))

@@ -43,10 +43,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """
     joined = cells.withColumn("weight", F.col("tokens").cast("double"))
     for column, target in targets.items():
-        share = target.select(F.col(column).alias("value"), F.col("target").alias(f"{column}_target"))
+        share = target.select(F.col(column).alias("value"), (F.col("target") / target.agg(F.sum("target")).scalar()).alias(f"{column}_target"))
         joined = joined.join(share, joined[column].eqNullSafe(share["value"])).drop("value")
-        whole = target.agg(F.sum("target").alias(f"{column}_whole"))
-        joined = joined.join(whole, F.col(f"{column}_target") > 0).withColumn(f"{column}_target", F.col(f"{column}_target") / F.col(f"{column}_whole")).drop(f"{column}_whole")
     fitted = staged(joined, "mix")
     for _ in range(MOST_LOOKS):
         for _ in range(ROUNDS):
@@ -71,8 +69,8 @@ def with_probability(docs: DataFrame, powers: dict[str, float] = POWERS) -> Data
     names = list(powers)
     cells = staged(docs.groupBy(*names).agg(F.sum("n_tokens").alias("tokens")).filter("tokens > 0"), "mix")
     rates = rake(cells, {c: tempered(cells, c, p) for c, p in powers.items()}).withColumn("rate", F.col("weight") / F.col("tokens"))
-    most = rates.agg(F.max("rate").alias("most"))
-    rates = rates.join(most, F.col("rate") <= F.col("most")).select(*[F.col(c).alias(f"cell_{c}") for c in names], (F.col("rate") / F.col("most")).alias("probability"))
+    most = rates.agg(F.max("rate")).scalar()
+    rates = rates.select(*[F.col(c).alias(f"cell_{c}") for c in names], (F.col("rate") / most).alias("probability"))
     same = reduce(lambda a, b: a & b, [docs[c].eqNullSafe(rates[f"cell_{c}"]) for c in names])
     kept = docs.drop("probability").join(rates, same, "left").drop(*[f"cell_{c}" for c in names])
     return kept.withColumn("probability", F.when(F.col("n_tokens") == 0, 1.0).otherwise(F.coalesce("probability", F.lit(1.0))))

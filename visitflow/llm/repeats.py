@@ -4,7 +4,8 @@
    anchor. Equal windows have equal anchors, so only windows whose anchor occurs twice can repeat.
 2. The texts around such anchors are dealt to tasks by anchor. Each task transforms them in shards,
    merges the transforms, and reads repeated windows off the intervals of equal prefixes.
-3. Documents collect their repeated windows, and lose the bytes that these cover.
+3. Where too many texts share an anchor for one task, their windows are hashed and counted instead.
+4. Documents collect their repeated windows, and lose the bytes that these cover.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ LENGTH = 200
 ANCHOR = 64
 #: The merge compares a window in so many symbols.
 SYMBOLS = 4
-#: Stretches of text that one task merges at a time, and that one shard holds.
+#: Stretches of text that one task merges at a time, and that one shard holds. Anchors with more
+#: different stretches have their windows counted.
 TASK_STRETCHES, SHARD_STRETCHES = 4_096, 1_024
 
 #: Text searched for anchors at a time. Places in it must fit into the low bits of a hash.
@@ -107,6 +109,30 @@ def _merged(group: pa.Table, length: int) -> pa.Table:
     })
 
 
+def _windows(bodies: DataFrame, length: int) -> DataFrame:
+    """Every window of the stretches in `bodies`: (anchor, content, times, window, hash)."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text.slices(batch, "body", BLOCK):
+                data, offsets = text.utf8(part.column("body"))
+                windows = part.column("windows").to_numpy()
+                row = np.repeat(np.arange(part.num_rows), windows)
+                window = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+                same = [part.column(name).take(pa.array(row)) for name in ("anchor", "content", "times")]
+                hashes = text.grams(data, length)[offsets[row] + window]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(window.astype(np.int32)), pa.array(hashes.view(np.int64))], names=["anchor", "content", "times", "window", "hash"])
+
+    return bodies.mapInArrow(number, "anchor long, content long, times long, window int, hash long")
+
+
+def _counted(bodies: DataFrame, length: int) -> DataFrame:
+    """Like `_merged`, for anchors whose stretches no single task can hold: one run per repeated window."""
+    windows = _windows(bodies, length)
+    common = windows.groupBy("anchor", "hash").agg(F.sum("times").alias("n")).filter("n > 1")
+    return windows.join(common, ["anchor", "hash"], "left_semi").select("anchor", "content", F.col("window").alias("low"), F.col("window").alias("high"))
+
+
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, runs): for each document with any, where windows start that also start elsewhere.
 
@@ -116,9 +142,8 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     common = found.groupBy("anchor").count().filter("count > 1").select("anchor")
     found = staged(found.join(common, "anchor", "left_semi"), "stretches")
     contents = found.groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start", "windows")).alias("at"))
-    mixed = contents.groupBy("anchor").count().filter("count > 1").select("anchor")
-    mixed = staged(contents.join(mixed, "anchor", "left_semi").select("anchor", "content", "times", "at.*"), "contents")
-    wanted = mixed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "content", "times")).alias("parts"))
+    mixed = contents.groupBy("anchor").count().filter("count > 1")
+    mixed = staged(contents.join(mixed, "anchor").select("anchor", "content", "times", "at.*", (F.col("count") > TASK_STRETCHES).alias("crowded")), "contents")
     shape = "anchor long, content long, times long, windows int, body binary"
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,10 +155,14 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["anchor", "content", "times", "windows", "body"])
 
-    bodies = docs.select(F.col("doc_id").cast("long"), "text")
-    bodies = bodies.join(wanted, "doc_id").select("text", "parts").mapInArrow(take, shape)
+    def bodies(some: DataFrame) -> DataFrame:
+        wanted = some.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "content", "times")).alias("parts"))
+        return docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("text", "parts").mapInArrow(take, shape)
+
     tasks = -(-mixed.count() // TASK_STRETCHES) or 1
-    runs = bodies.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks))).applyInArrow(lambda g: _merged(g, length), "anchor long, content long, low int, high int")
+    runs = bodies(mixed.filter("NOT crowded")).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks))).applyInArrow(lambda g: _merged(g, length), "anchor long, content long, low int, high int")
+    if not mixed.filter("crowded").isEmpty():
+        runs = runs.union(_counted(staged(bodies(mixed.filter("crowded")), "crowded"), length))
     partly = runs.groupBy("anchor", "content").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
     whole = F.array(F.struct(F.lit(0).alias("low"), (F.col("windows") - 1).alias("high")))
     known = staged(mixed.select("anchor", "content").join(partly, ["anchor", "content"], "left"), "runs").withColumn("compared", F.lit(True))
