@@ -92,8 +92,7 @@ def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                 found = pa.array([s.view(np.int64) for s in shingle_sets(part.column("text"), words)], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part.column("id"), found], names=["id", "shingles"])
 
-    # the ids grow with the corpus, so they are not for broadcasting
-    chosen = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids.hint("merge"), "id", "left_semi")
+    chosen = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
     return chosen.dropDuplicates(["id"]).mapInArrow(measure, "id long, shingles array<long>")
 
 
