@@ -10,7 +10,7 @@ from visitflow.operators import conflicts
 from visitflow.plans import alerts
 from visitflow.plans.ingest import run_ingest
 from visitflow.plans.store import TableStore
-from visitflow.sources.landing import bind_records, list_landing_folder, scan_records
+from visitflow.sources.landing import bind_records, list_landing_folder, read_landing_rows, scan_records
 
 AS_OF = dt.date(2024, 6, 30)
 H = "appointment_id,clinic_id,patient_id,created_at"
@@ -211,3 +211,35 @@ def test_present_tables_keep_their_rows(spark, scratch):
     spark.createDataFrame([(1, "pier", dt.date(2024, 1, 1), 2)], "id long, clinic_id string, appointment_date date, appointment_count long").write.parquet(f"{scratch}/store/daily_counts")
     store = TableStore(spark, f"{scratch}/store")
     assert {r["table_name"]: r["rows"] for r in store.init_tables().collect()}["daily_counts"] == 1
+
+
+def test_lines_with_empty_fields_too_many_are_long(spark, scratch):
+    from pathlib import Path
+
+    # exports made up for this test
+    folder = Path(scratch, "landing")
+    folder.mkdir()
+    (folder / "long.csv").write_text(_lines("1,pier,1,2024-03-01,"))
+    (folder / "fits.csv").write_text(_lines('2,"quay ""a"", b",1,2024-03-01', '3,,"x,\n""y""",2024-03-01', "4,quay,1"))
+    scan = bind_records(scan_records(spark, str(folder), ["long.csv", "fits.csv"]))
+    assert sorted((r["path"], r["row_pos"], r["n_fields"]) for r in scan.rows.collect()) == [
+        ("fits.csv", 1, 4), ("fits.csv", 2, 4), ("fits.csv", 3, 3), ("long.csv", 1, 5),
+    ]
+    store = TableStore(spark, f"{scratch}/store")
+    found = {r["filename"]: r["status"] for r in run_ingest(spark, str(folder), store, AS_OF).collect()}
+    assert found == {"long.csv": "Failed", "fits.csv": "Processed"}
+
+
+def test_raw_rows_of_readable_files_with_hidden_names_too(spark, landing):
+    rows = {(r["filename"], r["row_pos"]): r for r in read_landing_rows(spark, landing).collect()}
+    assert rows[("_hidden.csv", 1)]["clinic_id"] == "north"
+    assert rows[("tokens.csv", 1)]["clinic_id"] is None and rows[("reordered.csv", 1)]["clinic_id"] == "EAST "
+    assert {"long.csv", "nopatient.csv", "zero.csv", "headeronly.csv"}.isdisjoint(f for f, _ in rows)
+
+
+def test_row_ids_follow_file_clinic_and_date(spark):
+    days = [dt.date(2024, 1, d) for d in (1, 2)]
+    keys = [(f, c, d) for f in ("a.csv", "b.csv", "c.csv") for c in ("x", "y") for d in days]
+    rows = spark.createDataFrame(keys[::-1], "filename string, clinic_id string, appointment_date date").repartition(5)
+    got = {(r["filename"], r["clinic_id"], r["appointment_date"]): r["id"] for r in conflicts.assign_row_ids(rows, 10).collect()}
+    assert got == {key: 10 + n for n, key in enumerate(keys)}

@@ -34,6 +34,8 @@ def test_stream_restart_late_and_rewritten_files(spark, scratch):
     now = time.time()
     _write(landing, "a.csv", ["1,north,1,2024-03-01", "2,north,2,2024-03-01"], now)
     _write(landing, "b.csv", ["3,south,3,2024-03-02"], now)
+    _write(landing, "_hidden.csv", ["8,south,3,2024-03-09"], now)
+    open(os.path.join(landing, "zero.csv"), "w").close()
     store = TableStore(spark, os.path.join(scratch, "store"))
     checkpoint = os.path.join(scratch, "checkpoint")
     ingest_stream(spark, landing, store, checkpoint, AS_OF).awaitTermination()
@@ -48,7 +50,8 @@ def test_stream_restart_late_and_rewritten_files(spark, scratch):
         ("east", dt.date(2024, 3, 3), 1), ("north", dt.date(2024, 3, 1), 2), ("south", dt.date(2024, 3, 2), 1),
     ]
     statuses = {r["filename"]: r["status"] for r in store.ledger().collect()}
-    assert statuses == {"a.csv": "Processed", "b.csv": "Processed", "c.csv": "Processed"}
+    assert statuses == {"a.csv": "Processed", "b.csv": "Processed", "c.csv": "Processed", "zero.csv": "Failed", "_hidden.csv": "Failed"}
+    assert sorted(r["file"] for r in store.alerts().where("status = 'error'").collect()) == ["_hidden.csv", "zero.csv"]
 
     # Restarting with nothing new changes nothing.
     ingest_stream(spark, landing, store, checkpoint, AS_OF).awaitTermination()
@@ -102,8 +105,9 @@ def test_live_counts_match_batch_whatever_the_order(spark, scratch):
     # Later rows of a file arrive first: one parquet file per batch, reversed.
     df.orderBy(F.desc("row_pos")).repartition(3).write.parquet(source)
     stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", "1").parquet(source)
+    # The rows arrive before any file is listed.
+    LiveCleaning(spark, manifest.limit(0), os.path.join(scratch, "state"), AS_OF).start(stream, os.path.join(scratch, "ckpt")).awaitTermination()
     live = LiveCleaning(spark, manifest, os.path.join(scratch, "state"), AS_OF)
-    live.start(stream, os.path.join(scratch, "ckpt")).awaitTermination()
 
     a = quality.assess(manifest, df, AS_OF)
     expected_counts = (
@@ -119,7 +123,7 @@ def test_live_counts_match_batch_whatever_the_order(spark, scratch):
 
 def test_stream_daily_totals(spark, scratch):
     counts = spark.createDataFrame(
-        [(1, "a", dt.date(2024, 1, 1), 2), (2, "b", dt.date(2024, 1, 1), 3), (3, "a", dt.date(2024, 1, 2), 4)],
+        [(1, "a", dt.date(2024, 1, 1), 2), (2, "b", dt.date(2024, 1, 1), 3), (4, "b", dt.date(2024, 1, 1), 1), (3, "a", dt.date(2024, 1, 2), 4)],
         "id bigint, clinic_id string, appointment_date date, appointment_count bigint",
     )
     source = os.path.join(scratch, "counts")
@@ -128,4 +132,17 @@ def test_stream_daily_totals(spark, scratch):
     out = os.path.join(scratch, "totals")
     stream_daily_totals(stream, out, os.path.join(scratch, "ckpt")).awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    assert got == [(dt.date(2024, 1, 1), 5, 2), (dt.date(2024, 1, 2), 4, 1)]
+    assert got == [(dt.date(2024, 1, 1), 6, 2), (dt.date(2024, 1, 2), 4, 1)]
+
+
+def test_each_batch_takes_its_own_day(spark, scratch, monkeypatch):
+    from visitflow import session
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    store, checkpoint = TableStore(spark, os.path.join(scratch, "store")), os.path.join(scratch, "ckpt")
+    for day, name in ((1, "a.csv"), (2, "b.csv")):
+        _write(landing, name, [f"{day},north,1,2024-03-0{day}", f"9,north,1,2024-03-0{day + 1}"])
+        monkeypatch.setattr(session, "today_utc", lambda day=day: dt.date(2024, 3, day))
+        ingest_stream(spark, landing, store, checkpoint).awaitTermination()
+    assert _counts(store) == [("north", dt.date(2024, 3, 1), 1), ("north", dt.date(2024, 3, 2), 1)]

@@ -17,6 +17,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from visitflow.operators import approx, files, profiles, quality, reports
+from visitflow.session import staged
 from visitflow.sources.tables import (
     read_booking_rows,
     read_daily_counts,
@@ -79,7 +80,8 @@ def rejection_counts(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -
 
 
 def rejected_rows(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    return quality.rejected_rows(_assessment(spark, tables_dir, as_of))
+    """Write the dropped rows to a quarantine table in the checkpoint folder, and read it."""
+    return staged(quality.rejected_rows(_assessment(spark, tables_dir, as_of)), "rejected-rows")
 
 
 def duplicate_appointments(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -252,7 +254,6 @@ def detect_key_conflicts(spark: SparkSession, tables_dir: str, as_of: AsOf = Non
 def _free_counts(spark: SparkSession, tables_dir: str, as_of: AsOf) -> DataFrame:
     """Counts of new files that share no key with the stored counts."""
     from visitflow.operators.conflicts import stored_conflicts
-    from visitflow.session import staged
 
     counts = staged(_candidate_counts(spark, tables_dir, as_of), "counts")
     blocked = stored_conflicts(counts, read_daily_counts(spark, tables_dir)).select("filename").distinct()

@@ -15,10 +15,10 @@ costs one group, not millions of pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.session import bounded_broadcast, staged
+from visitflow.session import numbered, staged
 
 KEY = ("clinic_id", "appointment_date")
 
@@ -98,23 +98,7 @@ def resolve_run_conflicts(new_counts: DataFrame, stored: DataFrame) -> DataFrame
     )
 
 
-def assign_row_ids(rows: DataFrame, first_id: int, file_bound: int | None = None) -> DataFrame:
-    """Number new count rows from ``first_id`` in filename, clinic_id, appointment_date order.
-
-    Per-file row counts (one row per file) are turned into offsets by a
-    running sum over the file list; rows are then numbered within their file.
-    No global sort of count rows is needed.
-    """
-    per_file = rows.groupBy("filename").agg(F.count(F.lit(1)).alias("n"))
-    offsets = per_file.select(
-        "filename",
-        F.coalesce(
-            F.sum("n").over(Window.orderBy("filename").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("offset"),
-    )
-    within = F.row_number().over(Window.partitionBy("filename").orderBy(*KEY))
-    return (
-        rows.join(bounded_broadcast(offsets, known_rows=file_bound), "filename")
-        .withColumn("id", F.lit(first_id) + F.col("offset") + within - 1)
-        .drop("offset")
-    )
+def assign_row_ids(rows: DataFrame, first_id: int) -> DataFrame:
+    """Number new count rows from ``first_id`` in filename, clinic_id, appointment_date order."""
+    order = [F.asc(c) for c in ("filename", *KEY)]
+    return numbered(rows.drop("id"), "id", *order).withColumn("id", F.col("id") + (first_id - 1))

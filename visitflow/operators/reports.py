@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.functions.timestamps import weekday_name
+from visitflow.session import numbered
 
 _COUNT = "appointment_count"
 
@@ -46,9 +47,8 @@ def clinic_daily_averages(counts: DataFrame) -> DataFrame:
     per = counts.groupBy("clinic_id").agg(
         F.count(F.lit(1)).alias("days"), F.sum(_COUNT).cast("bigint").alias("total")
     ).withColumn("avg_per_day", F.col("total") / F.col("days"))
-    # One row per clinic: ranking them needs one ordered pass over a small table.
-    rank = F.row_number().over(Window.orderBy(F.desc("avg_per_day"), F.asc("clinic_id")))
-    return per.select("clinic_id", "days", "total", "avg_per_day", rank.alias("rank"))
+    ranked = numbered(per, "rank", F.desc("avg_per_day"), F.asc("clinic_id"))
+    return ranked.select("clinic_id", "days", "total", "avg_per_day", F.col("rank").cast("int"))
 
 
 CLINIC_DAILY_AVERAGES_SQL = """

@@ -36,6 +36,7 @@ from visitflow.plans import alerts as alert_ops
 from visitflow.plans.store import TableStore
 from visitflow.session import as_date, bounded_broadcast, staged
 from visitflow.sources.landing import (
+    is_hidden,
     list_landing_folder,
     scan_landing,
     stage,
@@ -115,7 +116,7 @@ def plan_ingest(
     accepted = decisions.where(F.col("accepted")).select("filename")
     new_counts = keep(
         conflicts.assign_row_ids(
-            counts.join(bounded_broadcast(accepted, known_rows=file_bound), "filename", "left_semi"), first_id, file_bound
+            counts.join(bounded_broadcast(accepted, known_rows=file_bound), "filename", "left_semi"), first_id
         ),
         "new_counts",
     )
@@ -156,7 +157,8 @@ def run_ingest(
 ) -> DataFrame:
     """Ingest the new CSV files of ``landing_dir`` into ``store``; returns the run's verdicts.
 
-    ``only`` limits the run to the named root files (a streaming batch);
+    ``only`` limits the run to the named root files (a streaming batch) and
+    those that a stream never names: empty files and hidden names;
     ``run_id`` lets a replayed batch reclaim the null-status files it
     registered before it stopped.
     """
@@ -167,7 +169,8 @@ def run_ingest(
 
     manifest = list_landing_folder(spark, landing_dir)
     if only is not None:
-        manifest = manifest.where(F.col("path").isin(list(only)))
+        unnamed = (F.col("size_bytes") == 0) | F.col("filename").rlike("^[_.]")
+        manifest = manifest.where(F.col("path").isin(list(only)) | unnamed)
     entries = store.ledger_entries()
     # Files this run registered before a stop are still its own to finish.
     ledger = entries.where(~(F.col("status").isNull() & (F.col("run_id") == run_id)))
@@ -180,7 +183,7 @@ def run_ingest(
     names = [r["filename"] for r in candidates]
     store.register(spark.createDataFrame([(n,) for n in names], "filename string"), as_of, run_id)
 
-    readable = [r["filename"] for r in candidates if r["size_bytes"] > 0 and not r["filename"].startswith(("_", "."))]
+    readable = [r["filename"] for r in candidates if r["size_bytes"] > 0 and not is_hidden(r["filename"])]
     scan = scan_landing(spark, landing_dir, readable, lambda df, name: stage(df, f"{staging}/work/{name}"))
     # Bound rows are staged before cleaning: the optimizer would otherwise fold
     # the header-position CASE into every cleaning expression.

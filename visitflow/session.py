@@ -6,7 +6,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # File-level tables (one row per landing file) are broadcast to row-level joins
@@ -78,6 +78,20 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, column: str, *order: Column) -> DataFrame:
+    """Add ``column``: the place of each row, from 1, when the table is sorted by ``order``.
+
+    Rows are range-partitioned and numbered inside their partition; only one
+    row per partition goes through a single task, to sum up what lies before.
+    """
+    parts = staged(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "numbered")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return parts.join(sizes, "_part").withColumn(column, F.col("_before") + inside).drop("_part", "_before")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
 

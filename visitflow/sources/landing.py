@@ -14,12 +14,13 @@ Rows come from one multi-line CSV scan of all requested files:
 * ``multiLine`` keeps quoted line breaks inside their field; it also keeps a
   file in one input split, so ``monotonically_increasing_id`` numbers its
   records consecutively and ``row_pos`` follows without any shuffle;
-* a field missing from a short line reads as null, an extra field on a long
-  line fills the column after the header's last, which marks the line long.
-  An empty extra field reads as null, so a long line whose extra fields are
-  all empty is not detected.
+* a field missing from a short line reads as null; ``n_fields`` counts the
+  separators outside quotes in the line as written, so a line that only has
+  empty fields too many is known as long;
+* Spark's file sources skip names starting with '_' or '.'; such files are
+  read through copies with visible names (see :func:`visible_copies`).
 
-Files whose header fills the whole scan width are scanned again at twice the
+Files whose header has more names than the scan has columns are scanned again at twice the
 width, until every header fits.
 """
 
@@ -35,8 +36,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitflow.functions.text import null_if_token, strip_space
-from visitflow.operators.files import REQUIRED_COLUMNS
-from visitflow.session import bounded_broadcast
+from visitflow.operators.files import REQUIRED_COLUMNS, is_root_csv
+from visitflow.session import bounded_broadcast, scratch_dir, staged
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
@@ -51,6 +52,8 @@ DEFAULT_SCAN_COLUMNS = 16
 # A cell text no export writes, used as the CSV null marker so that the null
 # handling stays under our control (see ``visitflow.functions.text.NULL_TOKENS``).
 _NO_NULL_MARKER = "\u0000"
+# The line as written, for every record that does not fill the scan's columns.
+_LINE = "_line"
 _GLOB_CHARS = re.compile(r"([\\\[\]{}*?])")
 
 
@@ -91,6 +94,28 @@ def glob_escape(path: str) -> str:
     return _GLOB_CHARS.sub(r"\\\1", path)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's file sources skip a file of this name."""
+    return name.startswith(("_", "."))
+
+
+def visible_copies(spark: SparkSession, root: str, filenames: list[str], folder: str) -> None:
+    """Copy root-level files with hidden names to the new ``folder``, an 'x' before each name."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for name in filenames:
+        source, fs = _hadoop_path(spark, f"{root.rstrip('/')}/{name}")
+        target, target_fs = _hadoop_path(spark, f"{folder}/x{name}")
+        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, source, target_fs, target, False, conf)
+
+
+def _count_fields(line: F.Column) -> F.Column:
+    """Fields of a CSV line: the separators outside quotes, plus one."""
+    # Doubled quotes go first, so that every quoted field then holds two quotes.
+    bare = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), r'(^[\r\n]*|,)"[^"]*+"', "$1")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
+
+
 @dataclass(frozen=True)
 class LandingScan:
     """Headers and rows of the scanned files.
@@ -115,6 +140,8 @@ def scan_records(
     using it more than once, so the CSV text is parsed a single time.
     """
     root = root.rstrip("/")
+    shown = scratch_dir(spark, "shown") if any(map(is_hidden, filenames)) else ""
+    visible_copies(spark, root, [name for name in filenames if is_hidden(name)], shown)
     cols = [f"c{i}" for i in range(scan_columns)]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
     if not filenames:
@@ -123,7 +150,8 @@ def scan_records(
             + list(schema.fields) + [T.StructField("n_fields", T.IntegerType())]
         ))
     raw = (
-        spark.read.schema(schema)
+        spark.read.schema(schema.add(_LINE, T.StringType()))
+        .option("columnNameOfCorruptRecord", _LINE)
         .option("header", False)
         .option("multiLine", True)
         .option("quote", '"')
@@ -133,14 +161,16 @@ def scan_records(
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
-        .csv([glob_escape(f"{root}/{name}") for name in filenames])
+        .csv([glob_escape(f"{shown}/x{name}" if is_hidden(name) else f"{root}/{name}") for name in filenames])
     )
     # The file name as Spark reports it is URL-encoded except for '+'.
-    name = F.element_at(F.split(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), "/"), -1)
-    # Number of fields present: position of the last non-null cell.
-    n_fields = F.coalesce(F.greatest(*[F.when(F.col(c).isNotNull(), F.lit(i + 1)) for i, c in enumerate(cols)]), F.lit(0))
+    parts = F.split(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), "/")
+    name = F.element_at(parts, -1)
+    copied = F.element_at(parts, -2) == shown.rsplit("/", 1)[-1]
+    # A record that fills the scan exactly has no line kept.
+    n_fields = F.coalesce(_count_fields(F.col(_LINE)), F.lit(scan_columns))
     return raw.select(
-        name.alias("filename"),
+        F.when(copied, F.substr(name, F.lit(2))).otherwise(name).alias("filename"),
         F.monotonically_increasing_id().alias("rec"),
         *cols,
         n_fields.cast("int").alias("n_fields"),
@@ -170,7 +200,7 @@ def bind_records(records: DataFrame) -> LandingScan:
         "filename",
         "header_rec",
         names.alias("raw_names"),
-        (F.col("n_fields") >= k).alias("too_wide"),
+        (F.col("n_fields") > k).alias("too_wide"),
     ).select(
         "filename",
         "header_rec",
@@ -225,16 +255,20 @@ def scan_landing(
         width *= 2
 
 
-def read_landing_rows(scan: LandingScan, readable: DataFrame | None = None) -> DataFrame:
-    """Raw rows of ``scan`` with null tokens as nulls: ``(filename, row_pos, 4 cells)``.
+def read_landing_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows of the readable root-level CSV files: ``(filename, row_pos, 4 cells)``.
 
-    ``readable`` (a frame with ``filename``) restricts the result to files
-    that passed the readability checks.
+    A file is readable when it has bytes, all required columns, and no line
+    with more fields than its header.  Null tokens become null, all other
+    cells stay as written.
     """
-    rows = scan.rows
-    if readable is not None:
-        rows = rows.join(bounded_broadcast(readable.select(F.col("filename").alias("path"))), "path", "left_semi")
-    return rows.select(
+    files = list_landing_folder(spark, root).where(is_root_csv() & (F.col("size_bytes") > 0))
+    names = [r["filename"] for r in files.select("filename").collect()]
+    scan = scan_landing(spark, root, names, staged)
+    headers = scan.headers.where(F.size(F.array_except(F.array(*map(F.lit, REQUIRED_COLUMNS)), F.col("header_names"))) == 0)
+    widest = scan.rows.groupBy("path").agg(F.max("n_fields").alias("widest"))
+    readable = widest.join(headers, F.col("path") == F.col("filename")).where(F.col("widest") <= F.col("header_width")).select("path")
+    return scan.rows.join(readable, "path", "left_semi").select(
         F.col("path").alias("filename"), "row_pos", *[null_if_token(F.col(c)).alias(c) for c in REQUIRED_COLUMNS]
     )
 
@@ -244,9 +278,11 @@ __all__ = [
     "LandingScan",
     "bind_records",
     "glob_escape",
+    "is_hidden",
     "list_landing_folder",
     "read_landing_rows",
     "scan_landing",
     "scan_records",
     "stage",
+    "visible_copies",
 ]

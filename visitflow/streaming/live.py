@@ -1,7 +1,7 @@
 """Live counts while data streams in.
 
 ``stream_daily_totals`` keeps per-date totals of appended count rows with a
-built-in streaming aggregation; its state is one row per date.
+built-in streaming aggregation; its state is one row per date and clinic.
 
 ``LiveCleaning`` follows booking rows as they stream in and keeps the
 project's per-file semantics -- duplicates judged over all of a file's rows,
@@ -12,8 +12,11 @@ entry, so each batch counts once):
 
 * per file and canonical id: the lowest valid ``row_pos`` with that row's
   clinic and date, and the number of valid rows;
-* per file and row-level outcome: row counts, long lines and unparseable
-  booking times.
+* per file and row-level outcome: the number of rows and the most fields of a
+  line.
+
+The manifest is joined only when results are read, so rows may arrive before
+their file is listed.  Without ``as_of``, each batch takes the day it runs on.
 
 Minimum and count combine exactly across batches, so the current result --
 read on demand by combining the logs -- does not depend on arrival order or
@@ -37,17 +40,16 @@ from visitflow.session import as_date, bounded_broadcast
 def stream_daily_totals(counts_stream: DataFrame, output_dir: str, checkpoint: str, *, available_now: bool = True):
     """Maintain ``(appointment_date, total_appointments, clinics)`` from a stream of count rows.
 
-    ``clinics`` counts rows per date, which equals distinct clinics because
-    the counts table holds one row per clinic and date.  The complete result
-    is rewritten to ``output_dir`` after every batch.
+    ``clinics`` is the number of distinct clinics.  The complete result is
+    rewritten to ``output_dir`` after every batch.
     """
-    totals = counts_stream.groupBy("appointment_date").agg(
-        F.sum("appointment_count").cast("bigint").alias("total_appointments"),
-        F.count(F.lit(1)).alias("clinics"),
-    )
+    totals = counts_stream.groupBy("appointment_date", "clinic_id").agg(F.sum("appointment_count").alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+        days = batch.groupBy("appointment_date").agg(
+            F.sum("n").cast("bigint").alias("total_appointments"), F.count("clinic_id").alias("clinics")
+        )
+        days.write.mode("overwrite").parquet(output_dir)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -64,7 +66,6 @@ class LiveCleaning:
     as_of: _dt.date | str | None = None
 
     def __post_init__(self):
-        self.as_of = as_date(self.as_of)
         self.state_dir = self.state_dir.rstrip("/")
 
     @property
@@ -76,13 +77,8 @@ class LiveCleaning:
         return f"{self.state_dir}/files"
 
     def start(self, rows_stream: DataFrame, checkpoint: str, *, available_now: bool = True):
-        files = file_ops.with_header_info(self.manifest.where(file_ops.is_root_csv())).select(
-            "path", "filename", "header_width"
-        )
-        as_of = self.as_of
-
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            tagged = quality.tag_rows(batch.join(bounded_broadcast(files), "path"), as_of)
+            tagged = quality.tag_rows(batch, as_date(self.as_of))
             valid_pos = F.when(F.col("pre_reason").isNull(), F.col("row_pos"))
             ids = tagged.groupBy("path", "id_key").agg(
                 F.min(valid_pos).alias("first_pos"),
@@ -91,7 +87,7 @@ class LiveCleaning:
             ).where(F.col("valid") > 0)
             per_file = tagged.groupBy("path", "pre_reason").agg(
                 F.count(F.lit(1)).alias("rows"),
-                F.count(F.when(F.col("n_fields") > F.col("header_width"), 1)).alias("long_lines"),
+                F.max("n_fields").alias("widest"),
             )
             tag = f"batch={batch_id:012d}"
             ids.write.mode("overwrite").parquet(f"{self._ids}/{tag}")
@@ -107,11 +103,11 @@ class LiveCleaning:
             F.sum("valid").alias("valid"),
         )
         per_file = self.spark.read.parquet(self._files).groupBy("path", "pre_reason").agg(
-            F.sum("rows").alias("rows"), F.sum("long_lines").alias("long_lines")
+            F.sum("rows").alias("rows"), F.max("widest").alias("widest")
         )
         stats = per_file.groupBy("path").agg(
             F.sum("rows").alias("n_rows"),
-            F.sum("long_lines").alias("n_long"),
+            F.max("widest").alias("widest"),
             F.sum(F.when(F.col("pre_reason") == "unparseable", F.col("rows")).otherwise(0)).alias("n_unparseable"),
         )
         checked = file_ops.with_header_info(self.manifest.where(file_ops.is_root_csv())).join(stats, "path")
@@ -120,7 +116,7 @@ class LiveCleaning:
             (F.col("size_bytes") > 0)
             & ~name.startswith("_") & ~name.startswith(".")
             & ~F.col("duplicate_names")
-            & (F.col("n_long") == 0)
+            & (F.col("widest") <= F.col("header_width"))
             & (F.size("missing") == 0)
             & (F.col("n_unparseable") == 0)
         ).select("path", "filename")
