@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from visitflow.llm import text
 from visitflow.llm.encoding import encoder
+from visitflow.llm.staging import staged
 
 #: Lengths per stretch when running sums are carried from stretch to stretch.
 _STRETCH = 4_096
@@ -38,7 +39,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     An empty table gives no rows.
     """
     sizes = lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")).withColumn("tokens", F.col("n_tokens") * F.col("documents"))
-    sizes = sizes.withColumn("stretch", F.floor(F.col("n_tokens") / _STRETCH))
+    # read twice below, so the documents must not be encoded twice
+    sizes = staged(sizes.withColumn("stretch", F.floor(F.col("n_tokens") / _STRETCH)), "lengths")
     # running sums over the few stretches first, then inside each stretch
     later = Window.orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
     total = Window.orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
