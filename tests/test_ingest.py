@@ -243,3 +243,49 @@ def test_row_ids_follow_file_clinic_and_date(spark):
     rows = spark.createDataFrame(keys[::-1], "filename string, clinic_id string, appointment_date date").repartition(5)
     got = {(r["filename"], r["clinic_id"], r["appointment_date"]): r["id"] for r in conflicts.assign_row_ids(rows, 10).collect()}
     assert got == {key: 10 + n for n, key in enumerate(keys)}
+
+
+def _small_folder(scratch, **texts):
+    root = os.path.join(scratch, "exports")
+    for name, text in texts.items():
+        _write(root, f"{name}.csv", text)
+    return root
+
+
+def test_merged_runs_add_up_split_days(spark, scratch):
+    # exports made up for this test: one day in two files and in the store
+    store = _store(spark, scratch)
+    day = "2024-03-01"
+    folder = _small_folder(scratch, a=_lines(f"1,stored,1,{day}", f"2,pier,1,{day}"), b=_lines(f"3,pier,1,{day}", f"4,pier,2,{day}"), c=_lines("5,pier,1,soon"))
+    found = {r["filename"]: r["status"] for r in run_ingest(spark, folder, store, AS_OF, merge=True).collect()}
+    assert found == {"a.csv": "Processed", "b.csv": "Processed", "c.csv": "Failed"}
+    expected = {("stored", 1, 6), ("north", 7, 3), ("pier", 8, 3)}
+    assert {(r["clinic_id"], r["id"], r["appointment_count"]) for r in store.merged_counts().collect()} == expected
+    run_ingest(spark, folder, store, AS_OF, merge=True)
+    assert store.merged_counts().count() == 3 and [r["file"] for r in store.alerts().where("status = 'error'").collect()] == ["c.csv"]
+
+
+def test_retry_reads_repaired_files_and_reports_runs(spark, scratch):
+    # exports made up for this test; gone.csv was left unfinished, with its counts stored
+    store = _store(spark, scratch)
+    folder = _small_folder(scratch, gone=_lines(*[f"{n},north,1,2024-01-02" for n in (1, 2, 3)]), old=_lines("1,old,1,2024-01-05"),
+                           bad=_lines("5,pier,1,soon"), part=_lines("6,quay,1,2024-02-01", "7,NA,,2024-02-01"))
+    run_ingest(spark, folder, store, AS_OF, run_id="first")
+    first = store.run_report().collect()
+    assert [tuple(r) for r in first] == [("first", AS_OF, 2, 1, 1, 0, 0, 1)]
+    quarantine = [("first", "part.csv", 2, "null_clinic_id", "7", "NA", None, "2024-02-01")]
+    assert [tuple(r) for r in store.rejected_rows_by_run().collect()] == quarantine
+
+    _write(folder, "bad.csv", _lines("5,pier,1,2024-02-02"))
+    later = AS_OF + dt.timedelta(days=1)
+    found = {r["filename"]: (r["status"], r["counts_written"]) for r in run_ingest(spark, folder, store, later, run_id="second", retry=True).collect()}
+    assert found == {"gone.csv": ("Processed", 0), "bad.csv": ("Processed", 1)}
+    ledger = {r["filename"]: (r["processed_date"], r["status"]) for r in store.ledger().collect()}
+    assert ledger == {"gone.csv": (later, "Processed"), "bad.csv": (later, "Processed"), "part.csv": (AS_OF, "Processed"), "old.csv": (dt.date(2024, 1, 3), "Processed")}
+    counts = sorted(map(tuple, store.visible_counts().collect()))
+    assert len(counts) == 4
+    for run in ("second", "third"):  # a replay and another retry change nothing
+        assert run_ingest(spark, folder, store, later, run_id=run, retry=True).count() == 0
+    assert sorted(map(tuple, store.visible_counts().collect())) == counts
+    assert [r for r in store.run_report().collect() if r["run_id"] == "first"] == first
+    assert [tuple(r) for r in store.rejected_rows_by_run().collect()] == quarantine

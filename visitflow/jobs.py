@@ -92,6 +92,18 @@ def quality_by_clinic(spark: SparkSession, tables_dir: str, as_of: AsOf = None)
     return quality.quality_by_clinic(_assessment(spark, tables_dir, as_of))
 
 
+def resent_bookings_by_file(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    return quality.resent_bookings_by_file(_assessment(spark, tables_dir, as_of))
+
+
+def audit_stored_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the stored counts with the files that the ledger marks as processed."""
+    return quality.audit_stored_counts(
+        read_landing_files(spark, tables_dir), read_booking_rows(spark, tables_dir),
+        read_file_ledger(spark, tables_dir), read_daily_counts(spark, tables_dir),
+    )
+
+
 def top_spikes_from_raw(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Clean, count and rank spikes in one job, with no file state involved."""
     counts = clean_and_count(spark, tables_dir, as_of)

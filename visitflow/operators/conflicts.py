@@ -98,6 +98,22 @@ def resolve_run_conflicts(new_counts: DataFrame, stored: DataFrame) -> DataFrame
     )
 
 
+def stored_whole(new_counts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Files (``filename``) whose every key is stored with the same count."""
+    held = stored.groupBy(*KEY).agg(F.sum("appointment_count").alias("stored_count"))
+    same = F.coalesce(F.col("appointment_count") == F.col("stored_count"), F.lit(False))
+    files = new_counts.join(held, list(KEY), "left").groupBy("filename").agg(F.min(same).alias("whole"))
+    return files.where("whole").select("filename")
+
+
+def assign_shared_ids(rows: DataFrame, stored: DataFrame, first_id: int) -> DataFrame:
+    """Give every row its key's id: the smallest stored one, or a new one from ``first_id`` shared by all files."""
+    known = stored.groupBy(*KEY).agg(F.min("id").alias("id"))
+    keys = rows.select(*KEY).distinct().join(known, list(KEY), "left_anti")
+    new = numbered(keys, "id", *[F.asc(c) for c in KEY]).select(*KEY, (F.col("id") + (first_id - 1)).alias("id"))
+    return rows.drop("id").join(known.unionByName(new), list(KEY))
+
+
 def assign_row_ids(rows: DataFrame, first_id: int) -> DataFrame:
     """Number new count rows from ``first_id`` in filename, clinic_id, appointment_date order."""
     order = [F.asc(c) for c in ("filename", *KEY)]

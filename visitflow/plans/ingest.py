@@ -12,8 +12,8 @@ keeps the store consistent:
    partition, the rejected rows and the alerts;
 4. append the final statuses in one write -- the commit point.
 
-A run that stops before step 4 leaves its files null in the ledger (they are
-never retried) and its counts invisible.  Running again with no new files
+A run that stops before step 4 leaves its files null in the ledger (only a
+retry reads them again) and its counts invisible.  Running again with no new files
 adds one warning and nothing else.
 
 Only file-level data reaches the driver: candidate names (to hand the CSV
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from visitflow.operators import conflicts, files, quality
 from visitflow.plans import alerts as alert_ops
+from visitflow.plans.ledger import current_entries
 from visitflow.plans.store import TableStore
 from visitflow.session import as_date, bounded_broadcast, staged
 from visitflow.sources.landing import (
@@ -92,6 +93,8 @@ def plan_ingest(
     *,
     file_bound: int | None = None,
     materialize: Callable[[DataFrame, str], DataFrame] | None = None,
+    merge: bool = False,
+    unfinished: DataFrame | None = None,
 ) -> IngestPlan:
     """Plan a run over ``manifest`` (one row per landing file, with ``header``) and its ``rows``.
 
@@ -101,7 +104,10 @@ def plan_ingest(
     and spares the size checks of file-level broadcasts.  ``materialize``
     keeps an intermediate result that several later steps read (the per-file
     counts, the decisions and the new rows); by default as working tables in
-    the checkpoint folder.
+    the checkpoint folder.  With ``merge``, no file fails for keys that others
+    hold: rows of one key share an id and add up.  ``unfinished`` names files
+    that an earlier run never marked; those whose counts are all stored
+    already end ``Processed`` and add nothing.
     """
     keep = materialize or staged
     as_of = as_date(as_of)
@@ -109,17 +115,26 @@ def plan_ingest(
     # Per-file clinic-day counts feed the conflict walk, the ids, the verdicts
     # and the write; they are far smaller than the rows, so keep them.
     counts = keep(counts, "counts")
-    decisions = keep(conflicts.resolve_run_conflicts(counts, stored_counts), "decisions")
+    marked = None
+    if unfinished is not None:
+        marked = keep(conflicts.stored_whole(counts.join(unfinished, "filename", "left_semi"), stored_counts), "marked")
+        counts = counts.join(marked, "filename", "left_anti")
+    if merge:
+        decisions = counts.select("filename", F.lit(True).alias("accepted")).distinct()
+    else:
+        decisions = keep(conflicts.resolve_run_conflicts(counts, stored_counts), "decisions")
 
     top = stored_counts.agg(F.max("id")).first()[0]
     first_id = (top or 0) + 1
     accepted = decisions.where(F.col("accepted")).select("filename")
-    new_counts = keep(
-        conflicts.assign_row_ids(
-            counts.join(bounded_broadcast(accepted, known_rows=file_bound), "filename", "left_semi"), first_id
-        ),
-        "new_counts",
-    )
+    storable = counts.join(bounded_broadcast(accepted, known_rows=file_bound), "filename", "left_semi")
+    if merge:
+        new_counts = conflicts.assign_shared_ids(storable, stored_counts, first_id)
+    else:
+        new_counts = conflicts.assign_row_ids(storable, first_id)
+    new_counts = keep(new_counts, "new_counts")
+    if marked is not None:
+        decisions = decisions.unionByName(marked.withColumn("accepted", F.lit(True)))
 
     written = new_counts.groupBy("filename").agg(F.count(F.lit(1)).alias("n_written"))
     conflict_msg = F.format_string(
@@ -154,13 +169,18 @@ def run_ingest(
     *,
     run_id: str | None = None,
     only: list[str] | None = None,
+    merge: bool = False,
+    retry: bool = False,
 ) -> DataFrame:
     """Ingest the new CSV files of ``landing_dir`` into ``store``; returns the run's verdicts.
 
     ``only`` limits the run to the named root files (a streaming batch) and
     those that a stream never names: empty files and hidden names;
     ``run_id`` lets a replayed batch reclaim the null-status files it
-    registered before it stopped.
+    registered before it stopped.  ``merge`` adds the counts of clinic days
+    that arrive in several files instead of failing those files; read them
+    with ``store.merged_counts()``.  ``retry`` reads, instead of new files,
+    those that earlier runs left failed, empty or unfinished.
     """
     as_of = as_date(as_of)
     run_id = run_id or new_run_id(as_of)
@@ -171,12 +191,19 @@ def run_ingest(
     if only is not None:
         unnamed = (F.col("size_bytes") == 0) | F.col("filename").rlike("^[_.]")
         manifest = manifest.where(F.col("path").isin(list(only)) | unnamed)
-    entries = store.ledger_entries()
+    own = F.col("run_id").eqNullSafe(run_id)
+    log = store.ledger_log()
     # Files this run registered before a stop are still its own to finish.
-    ledger = entries.where(~(F.col("status").isNull() & (F.col("run_id") == run_id)))
+    ledger = current_entries(log.where(~(F.col("status").isNull() & own)))
+    unfinished = None
+    if retry:
+        again = ~own & F.coalesce(F.col("status").isin("Failed", "Empty"), F.lit(True))
+        manifest = manifest.join(ledger.where(again).select("filename"), "filename", "left_semi")
+        unfinished = stage(ledger.where(again & F.col("status").isNull()).select("filename"), f"{staging}/work/unfinished")
+        ledger = ledger.where(~again)
     candidates = files.find_new_files(manifest, ledger).select("filename", "size_bytes").collect()
     if not candidates:
-        if entries.where(F.col("run_id") == run_id).isEmpty():  # else a finished batch is replayed
+        if not retry and log.where(own).isEmpty():  # else a finished batch is replayed
             store.write_alerts(alert_ops.no_new_files_alert(spark.createDataFrame([], "filename string")), run_id)
         return spark.createDataFrame([], "filename string, status string, counts_written bigint, message string")
 
@@ -195,6 +222,8 @@ def run_ingest(
         manifest, tagged, ledger.select("filename", "processed_date", "status"), store.visible_counts(), as_of,
         file_bound=len(names),
         materialize=lambda df, name: stage(df, f"{staging}/work/{name}"),
+        merge=merge,
+        unfinished=unfinished,
     )
     verdicts = stage(plan.verdicts, f"{staging}/verdicts")
     store.write_counts(plan.new_counts, run_id)

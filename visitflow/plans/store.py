@@ -172,8 +172,11 @@ class TableStore:
         return adopted.unionByName(ingested).select("id", "clinic_id", "appointment_date", "appointment_count")
 
     def _of_finished_files(self, rows: DataFrame, file: str) -> DataFrame:
-        """Rows that name no file or no run, and those of files whose run committed a status."""
-        done = self.ledger_entries().where(F.col("status").isNotNull()).select(F.col("filename").alias(file), "run_id")
+        """Rows that name no file or no run, and those of files whose run committed a status.
+
+        A file that a later run reads again keeps the rows of the earlier run.
+        """
+        done = self.ledger_log().where(F.col("status").isNotNull()).select(F.col("filename").alias(file), "run_id")
         free = F.col(file).isNull() | F.col("run_id").isNull()
         return rows.where(free).unionByName(rows.where(~free).join(done, [file, "run_id"], "left_semi"))
 
@@ -183,6 +186,35 @@ class TableStore:
     def rejected_rows(self) -> DataFrame:
         return self._of_finished_files(self._read("rejected_rows"), "path")
 
+    def merged_counts(self) -> DataFrame:
+        """Visible counts with one row per clinic day: the summed count under the smallest id."""
+        days = self.visible_counts().groupBy("clinic_id", "appointment_date")
+        merged = days.agg(F.min("id").alias("id"), F.sum("appointment_count").alias("appointment_count"))
+        return merged.select("id", "clinic_id", "appointment_date", "appointment_count")
+
+    def rejected_rows_by_run(self) -> DataFrame:
+        """Quarantined rows with the run that rejected them; empty fields are null, other cells as written."""
+        cells = [F.nullif(F.col(c), F.lit("")).alias(c) for c in ("appointment_id", "clinic_id", "patient_id", "created_at")]
+        return self.rejected_rows().select("run_id", F.col("path").alias("filename"), "row_pos", "reason", *cells)
+
+    def run_report(self) -> DataFrame:
+        """One row per run: its date, the files it registered by the status it gave them, and the rows it stored.
+
+        Rows taken over from elsewhere belong to no run.
+        """
+        of_runs = F.col("run_id") != ADOPTED_RUN
+        last = F.max_by(F.struct("processed_date", "status"), "seq").alias("e")
+        files = self.ledger_log().where(of_runs).groupBy("run_id", "filename").agg(last).select("run_id", "filename", "e.*")
+        stored = self.counts_log().where(of_runs).groupBy("run_id", "filename").agg(F.count(F.lit(1)).alias("n_rows"))
+        status = F.col("status")
+        return files.join(stored, ["run_id", "filename"], "left").groupBy("run_id").agg(
+            F.max("processed_date").alias("run_date"),
+            F.count(F.lit(1)).alias("files_seen"),
+            *[F.count(F.when(status == s, 1)).alias(s.lower()) for s in ("Processed", "Failed", "Empty")],
+            F.count(F.when(status.isNull(), 1)).alias("unfinished"),
+            F.coalesce(F.sum(F.when(status == "Processed", F.col("n_rows"))), F.lit(0)).alias("rows_stored"),
+        )
+
     # -- writes ---------------------------------------------------------------
 
     def register(self, filenames: DataFrame, as_of, run_id: str) -> None:
