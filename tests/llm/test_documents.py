@@ -67,6 +67,19 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_in_a_crowd_of_form_letters(spark):
+    # made-up letters: 160 shingles in all, 2 more in each pair, 20 of its own in each; 80.2 % in pairs, 78.4 % else
+    form, rows = " ".join(f"form{k}" for k in range(164)), []
+    for i in range(600):
+        pair = " ".join(f"pair{i // 2}x{k}" for k in range(6))
+        own = " ".join(f"own{i}x{k}" for k in range(16))
+        rows.append((i, f"{form} {own} {pair}"))
+    sets = [shingles(text, 5) for _, text in rows[:3]]
+    assert [len(sets[0] & s) for s in sets] == [182, 162, 160]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(600)}
+
+
 @pytest.mark.parametrize("per_task", [4_096, 1])
 def test_repeats_equal_every_window(docs, empty, monkeypatch, per_task):
     monkeypatch.setattr(repeats, "TASK_STRETCHES", per_task)  # 1: all shared anchors are too crowded for a task

@@ -2,8 +2,9 @@
 
 One hash per shingle is dealt to bins, and each bin keeps its smallest value. Empty bins borrow from
 others by optimal densification. Bands of bins put similar documents into common buckets. Inside a
-bucket, documents are compared with its ends only, so candidates form stars and their number stays
-proportional to the bucket. Every candidate is confirmed on the full sets of shingles.
+bucket, documents are first compared with its ends only, so candidates form stars and their number
+stays proportional to the bucket. Buckets that then still hold several components are settled by an
+exact search on the rarest shingles. Every candidate is confirmed on the full sets of shingles.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.llm import text
@@ -22,8 +23,10 @@ from visitflow.llm.staging import staged
 BINS = 128
 #: With 32 bands of 4 bins, a pair at 80 % similarity has no common bucket once in 20 million cases.
 BAND_ROWS = 4
-#: Rounds in which buckets that still hold several components are searched from other ends.
+#: Rounds of stars from other ends. They only leave less to the exact search, which finds all that they miss.
 MOST_ROUNDS = 6
+#: Up to so many documents in a bucket, the first stars compare all pairs.
+STAR_SIZE = 3
 
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -104,6 +107,44 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def _unsettled(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The documents (id, component) of buckets that hold several components and pairs no star compared."""
+    now = buckets.withColumn("component", F.col("id"))
+    if labels is not None:
+        now = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
+    mixed = now.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("c0"), F.max("component").alias("c1"))
+    return now.join(mixed.filter(f"c0 < c1 AND size > {STAR_SIZE}"), "key", "left_semi").select("id", "component").distinct()
+
+
+def _by_rare_shingles(chosen: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) from different components of `chosen`, with all that are similar enough among them.
+
+    Each set is ordered from its rarest shingle to its most common one. What two sets have in common
+    starts at their first common shingle, so they can only be similar if enough of both is left from
+    there on. Boilerplate that many sets share comes last and makes no pairs by itself. Shingles are
+    matched together with a class of set sizes, so sets of unsuitable sizes don't meet either.
+    """
+    rows = sets.join(chosen, "id").select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("times")).filter("times > 1")
+    shared = rows.join(counts, "shingle").groupBy("id", "component", "n").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("shared"))
+    places = shared.select("id", "component", "n", F.size("shared").alias("m"), F.posexplode("shared").alias("at", "s"))
+    # `rest`: the shingles from this one to the end of the order
+    places = places.select("id", "component", "n", (F.col("m") - F.col("at")).alias("rest"), "s.shingle")
+    places = staged(places.filter(100 * F.col("rest") >= percent * F.col("n")), "rare-shingles")
+
+    def size_class(n: Column) -> Column:
+        return F.floor(F.log(n) * 25).cast("int")
+
+    small = places.filter((100 + percent) * F.col("rest") >= 2 * percent * F.col("n"))
+    largest = (100 + percent) * F.col("rest") / percent - F.col("n") + 0.5
+    small = small.withColumn("class", F.explode(F.sequence(size_class(F.col("n")), size_class(largest)))).alias("x")
+    large = places.withColumn("class", size_class(F.col("n"))).alias("y")
+    fits = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.n") + F.col("y.n"))
+    ordered = F.struct("x.n", "x.id") < F.struct("y.n", "y.id")
+    pairs = small.join(large, ["shingle", "class"]).filter(fits & ordered & (F.col("x.component") != F.col("y.component")))
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of `words`-word shingles have `percent` or more of their union in common.
 
@@ -152,6 +193,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             break
         links = new if links is None else links.union(new)
         labels = components(links)
+
+    unsettled = staged(_unsettled(buckets, labels), "unsettled")
+    if not unsettled.isEmpty():
+        new = staged(_confirmed(staged(_by_rare_shingles(unsettled, sets, percent), "candidates"), sets, percent), "links")
+        if not new.isEmpty():
+            labels = components(new if links is None else links.union(new))
     if labels is None:
         joined = members.withColumn("component_id", F.col("class_id"))
     else:
