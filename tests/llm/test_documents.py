@@ -173,6 +173,14 @@ def test_mixture_meets_its_targets(spark, docs, empty):
     assert mixing.with_probability(empty).count() == 0
 
 
+def test_mixture_is_fitted_until_slow_targets_hold(spark):
+    cells = spark.createDataFrame([("a", "x", 100), ("b", "x", 100), ("b", "y", 100)], "source string, lang string, tokens long")
+    sources = spark.createDataFrame([("a", 0.46), ("b", 0.54)], "source string, target double")
+    langs = spark.createDataFrame([("x", 0.5), ("y", 0.5)], "lang string, target double")
+    weights = {(r.source, r.lang): r.weight for r in mixing.rake(cells, {"source": sources, "lang": langs}).collect()}
+    assert weights == pytest.approx({("a", "x"): 0.46, ("b", "x"): 0.04, ("b", "y"): 0.5}, abs=2 * mixing.TOLERANCE)
+
+
 def test_quality_is_learnt_from_statistics(spark, docs, empty):
     rows = [(i, prose(i, 60) if i % 2 else "!! " * 40 + prose(i, 5).upper(), i % 2) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")

@@ -6,6 +6,8 @@ one target after the other until all hold, and documents are then sampled by the
 
 from __future__ import annotations
 
+import logging
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +18,11 @@ from visitflow.llm.staging import staged
 #: Targets: a value's share of the tokens, raised to this power. Below 1, rare values gain.
 POWERS = {"source": 0.85, "lang": 0.9, "topic": 0.95}
 #: Rounds between two looks at the fit, and the largest error of a share that ends the fitting.
-ROUNDS, TOLERANCE, MOST_LOOKS = 4, 1e-4, 6
+ROUNDS, TOLERANCE = 4, 1e-4
+#: Between two looks, an error that falls by less than this has stopped falling.
+LEAST_GAIN = TOLERANCE / 1000
+
+log = logging.getLogger(__name__)
 
 
 def topic(text: Column) -> Column:
@@ -39,14 +45,16 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
     `cells` has one row per combination of values with its positive `tokens`; each table in `targets`
     has the column's values and a positive `target` in any unit. Null is a value like others. Targets
-    that contradict each other can't all hold; the weights of the last round are then returned.
+    that contradict each other can't all hold: fitting then ends when the largest error no longer falls,
+    and the error that remains is logged.
     """
     joined = cells.withColumn("weight", F.col("tokens").cast("double"))
     for column, target in targets.items():
         share = target.select(F.col(column).alias("value"), (F.col("target") / target.agg(F.sum("target")).scalar()).alias(f"{column}_target"))
         joined = joined.join(share, joined[column].eqNullSafe(share["value"])).drop("value")
     fitted = staged(joined, "mix")
-    for _ in range(MOST_LOOKS):
+    before = math.inf
+    while True:
         for _ in range(ROUNDS):
             for column in targets:
                 fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"{column}_target") / F.sum("weight").over(Window.partitionBy(column)))
@@ -55,6 +63,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         worst = fitted.select(reduce(lambda a, b: F.greatest(a, b), errors, F.lit(0.0)).alias("e")).agg(F.max("e")).first()[0]
         if worst is None or worst < TOLERANCE:
             break
+        if before - worst < LEAST_GAIN:
+            log.warning("Shares of the mixture miss their targets by up to %.4f", worst)
+            break
+        before = worst
     return fitted.select(*cells.columns, "weight")
 
 
