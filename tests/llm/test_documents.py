@@ -181,6 +181,18 @@ def test_mixture_is_fitted_until_slow_targets_hold(spark):
     assert weights == pytest.approx({("a", "x"): 0.46, ("b", "x"): 0.04, ("b", "y"): 0.5}, abs=2 * mixing.TOLERANCE)
 
 
+def test_one_odd_document_does_not_thin_out_the_mixture(spark):
+    rows = [(i, prose(i, 50), "en", "large" if i % 3 else "small") for i in range(900)] + [(900, prose(900, 50), "en", "odd")]
+    mixed = mixing.with_probability(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    rates = {r.source: r.probability for r in mixed.select("source", "probability").distinct().collect()}
+    assert rates["odd"] == pytest.approx(1)
+    assert rates["small"] == pytest.approx(1, abs=0.01)
+    assert 2 * rates["large"] / rates["small"] == pytest.approx(2**0.85, abs=0.01)
+    found = {r.source: r for r in mixing.shares(mixed, "source", mixing.POWERS["source"]).collect()}
+    assert found["odd"].share == pytest.approx(1 / (600 * rates["large"] + 300 * rates["small"] + 1))
+    assert found["odd"].share < found["odd"].target
+
+
 def test_quality_is_learnt_from_statistics(spark, docs, empty):
     rows = [(i, prose(i, 60) if i % 2 else "!! " * 40 + prose(i, 5).upper(), i % 2) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")

@@ -21,6 +21,8 @@ POWERS = {"source": 0.85, "lang": 0.9, "topic": 0.95}
 ROUNDS, TOLERANCE = 4, 1e-4
 #: Between two looks, an error that falls by less than this has stopped falling.
 LEAST_GAIN = TOLERANCE / 1000
+#: The cells that are to grow most are kept whole, up to this share of all tokens. They don't thin out the others.
+WHOLE_SHARE = 0.01
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +42,12 @@ def tempered(cells: DataFrame, column: str, power: float) -> DataFrame:
     return cells.groupBy(column).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], limit: Column | None = None) -> DataFrame:
     """Add `weight` to `cells`, so that for every column in `targets` its sums follow the targets.
 
     `cells` has one row per combination of values with its positive `tokens`; each table in `targets`
-    has the column's values and a positive `target` in any unit. Null is a value like others. Targets
+    has the column's values and a positive `target` in any unit. Null is a value like others. No weight
+    exceeds its cell's `limit`, as a share of the whole; the other cells then make up the targets. Targets
     that contradict each other can't all hold: fitting then ends when the largest error no longer falls,
     and the error that remains is logged.
     """
@@ -57,7 +60,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     while True:
         for _ in range(ROUNDS):
             for column in targets:
-                fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"{column}_target") / F.sum("weight").over(Window.partitionBy(column)))
+                weight = F.col("weight") * F.col(f"{column}_target") / F.sum("weight").over(Window.partitionBy(column))
+                fitted = fitted.withColumn("weight", weight if limit is None else F.least(weight, limit))
         fitted = staged(fitted, "mix")
         errors = [F.abs(F.sum("weight").over(Window.partitionBy(c)) - F.col(f"{c}_target")) for c in targets]
         worst = fitted.select(reduce(lambda a, b: F.greatest(a, b), errors, F.lit(0.0)).alias("e")).agg(F.max("e")).first()[0]
@@ -73,21 +77,33 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 def with_probability(docs: DataFrame, powers: dict[str, float] = POWERS) -> DataFrame:
     """Add `n_tokens` (words), `topic`, and the calibrated `probability` to keep each document.
 
-    The cell that is to grow most is kept whole, all others in proportion, so the expected shares of
-    the sample meet the targets. A document without words has probability 1: it changes no share.
+    The cells that are to grow most, with WHOLE_SHARE of all tokens at most, are kept whole and may miss
+    their targets; `shares` tells by how much. All others are kept in proportion, so the expected shares
+    of the sample meet the targets. A document without words has probability 1: it changes no share.
     Input columns with these three names are replaced.
     """
     docs = docs.withColumn("topic", topic(F.coalesce("text", F.lit("")))).withColumn("n_tokens", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).cast("long"))
     names = list(powers)
     cells = staged(docs.groupBy(*names).agg(F.sum("n_tokens").alias("tokens")).filter("tokens > 0"), "mix")
-    rates = rake(cells, {c: tempered(cells, c, p) for c, p in powers.items()}).withColumn("rate", F.col("weight") / F.col("tokens"))
-    most = rates.agg(F.max("rate")).scalar()
-    rates = rates.select(*[F.col(c).alias(f"cell_{c}") for c in names], (F.col("rate") / most).alias("probability"))
+    targets = {c: tempered(cells, c, p) for c, p in powers.items()}
+    rates = rake(cells, targets).withColumn("rate", F.col("weight") / F.col("tokens"))
+    whole, most = rates.agg(F.percentile("rate", 1 - WHOLE_SHARE, F.col("tokens")), F.max("rate")).first()
+    if whole is not None and whole < most:
+        limit = F.col("tokens") * whole
+        rates = rake(cells, targets, limit).withColumn("rate", F.col("weight") / F.col("tokens"))
+    rates = rates.select(*[F.col(c).alias(f"cell_{c}") for c in names], F.least(F.col("rate") / F.lit(whole).cast("double"), F.lit(1.0)).alias("probability"))
     same = reduce(lambda a, b: a & b, [docs[c].eqNullSafe(rates[f"cell_{c}"]) for c in names])
     kept = docs.drop("probability").join(rates, same, "left").drop(*[f"cell_{c}" for c in names])
     return kept.withColumn("probability", F.when(F.col("n_tokens") == 0, 1.0).otherwise(F.coalesce("probability", F.lit(1.0))))
 
 
+def shares(mixed: DataFrame, column: str, power: float) -> DataFrame:
+    """Per value of `column`: its target share and the expected share of the sample, from `with_probability`."""
+    sums = mixed.groupBy(column).agg(F.sum("n_tokens").alias("tokens"), F.sum(F.col("n_tokens") * F.col("probability")).alias("kept")).filter("tokens > 0")
+    total = sums.agg(F.sum(F.pow("tokens", F.lit(power))).alias("targets"), F.sum("kept").alias("all_kept"))
+    return sums.crossJoin(F.broadcast(total)).select(column, (F.pow("tokens", F.lit(power)) / F.col("targets")).alias("target"), (F.col("kept") / F.col("all_kept")).alias("share"))
+
+
 def chosen(seed: int = 0) -> Column:
     """Whether a document is in the sample: a fixed draw from its id against its probability."""
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
