@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 16_384
 
 
-def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+def usable(vectors: DataFrame, id_column: str, vector_column: str, named: bool = True) -> DataFrame:
     """The rows (id, vector) that can be compared.
 
-    Left out are null ids, vectors that are null, empty or hold a null or non-finite component,
-    and vectors whose length isn't the commonest one.
+    Left out are null ids (if `named`), vectors that are null, empty or hold a null or non-finite
+    component, and vectors whose length isn't the commonest one.
     """
     x = F.col("vector")
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")).filter(
-        F.col("id").isNotNull()
+        (F.col("id").isNotNull() | F.lit(not named))
         & (F.size(x) > 0)
         & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
     )
