@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,14 @@ def test_near_duplicates_in_a_crowd_of_form_letters(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(600)}
 
 
+def test_repeats_in_rows_that_share_an_id(spark):
+    passage, own = prose(5, 70), prose(8, 60)
+    rows = [(5, f"{own} {passage}"), (5, prose(9, 60)), (6, f"{passage} end"), (None, f"{passage} and more"), (None, prose(3, 80)), (7, own[:100])]
+    found = {(r.doc_id, r.text) for r in repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {(5, prose(9, 60)), (None, prose(3, 80)), (7, own[:100])} < found and len(found) == 6
+    assert {len(t) for i, t in found if t not in dict(rows).values()} <= set(range(len(own) + 3))
+
+
 @pytest.mark.parametrize("per_task", [4_096, 1])
 def test_repeats_equal_every_window(docs, empty, monkeypatch, per_task):
     monkeypatch.setattr(repeats, "TASK_STRETCHES", per_task)  # 1: all shared anchors are too crowded for a task
@@ -123,10 +132,17 @@ def test_encoding_equals_the_public_tokenizer():
     folder = os.environ["TOKENIZER_DIR"]
     model = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     encode = Encoder(folder).encode
-    for text in ["a  b c", " a b ", "a \n b", "x\n\ny z", "don't stop\t now", "été là 　 x", "a b  ", "1 2,3  !", "\n a"]:
+    for text in ["a  b c", " a b ", "a \n b", "x\n\ny z", "don't stop\t now", "été là 　 x", "a b  ", "1 2,3  !", "\n a", "<|endoftext|>", "a<|endoftext|> b",
+                 " " * 3000, "x" + " \n" * 1500 + "y", "a \x1c" + " " * 2000 + "\x1cb", "a" + "\u3000" * 1001 + " b"]:
         assert list(memoryview(encode(text)).cast("I")) == model.encode(text, add_special_tokens=False).ids, text
 
 
+def test_encoding_of_long_runs():
+    encode = Encoder(os.environ["TOKENIZER_DIR"]).encode
+    assert len(encode("a" + " " * 5_000_000 + "b")) == 4 * 5_000_001
+    assert len(encode("a" * 1_000_000)) == 4 * 250_000
+
+
 def test_lengths_answer_every_limit(docs, empty):
     folder = os.environ["TOKENIZER_DIR"]
     sizes = [len(Encoder(folder).encode(t or "")) // 4 for _, t, *_ in documents()]
@@ -153,6 +169,61 @@ def test_language_model_base_scores(docs, empty):
     assert language_model.scores(empty).count() == 0
 
 
+def plain_scores(rows):
+    """Scores by a model in dictionaries: uniform, word and pair estimates, mixed by how frequent the word before is."""
+    words = {i: [*WORDS.findall(lower(t)), None] for i, t in rows}
+    part = {i: zlib.crc32(str(i).encode()) % 7 for i in words}
+
+    def count(ids):
+        single, pairs = Counter(), Counter()
+        for i in ids:
+            single.update(words[i])
+            pairs.update(zip([None, *words[i]], words[i]))
+        return single, pairs
+
+    def estimates(single, pairs, i):
+        total = sum(single.values())
+        for before, word in zip([None, *words[i]], words[i]):
+            group = single[before].bit_length()
+            yield group, (1 / (types + 1), single[word] / max(total, 1), pairs[before, word] / max(single[before], 1))
+
+    learnt = [i for i in words if part[i] != 2]
+    counts = count(learnt)
+    types = len(counts[0])
+    deleted = count([i for i in learnt if part[i] != 3])
+    # the weights are learnt from estimates rounded to quarters of a power of two
+    near = lambda x: 2 ** (round(math.log2(x) * 4) / 4) if x else 0
+    held_out = [(g, (even, near(word), near(pair))) for i in words if part[i] == 3 for g, (even, word, pair) in estimates(*deleted, i)]
+    weights = {g: [1 / 3] * 3 for g in range(66)}
+    for _ in range(50):
+        expected = {g: [1 / 3] * 3 for g in weights}
+        for group, shares in held_out:
+            mixed = [w * s for w, s in zip(weights[group], shares)]
+            for k in range(3):
+                expected[group][k] += mixed[k] / sum(mixed)
+        weights = {g: [x / sum(e) for x in e] for g, e in expected.items()}
+    return {i: sum(math.log10(sum(w * s for w, s in zip(weights[g], shares))) for g, shares in estimates(*counts, i)) for i in words}
+
+
+def test_language_model_equals_a_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 2_000)
+    rows = [(i, prose(i % 9, 40 + i)) for i in range(60)] + [(60, None), (61, "")]
+    found = {r.doc_id: r.score for r in language_model.scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == pytest.approx(plain_scores(rows))
+
+
+def test_counts_beyond_32_bits():
+    counts = np.array([1, 2**32, 2**40 + 3], np.int64)
+    assert language_model._values(language_model._planes(counts)).tolist() == counts.tolist()
+
+
+def test_notices_in_a_long_text(spark):
+    rows = [(1, "MIT license " * 1_000_000), (1, "no notice")]
+    found = {r.n_words: r for r in notices.scan(spark.createDataFrame(rows, "doc_id long, text string")).drop("spans").collect()}
+    long = found[2_000_000]
+    assert (long.n_base, long.first_word, long.last_word) == (1_000_000, 0, 1_999_998) and found[2].labels == ""
+
+
 def test_notices_with_and_without_errors(docs, empty):
     found = {r.doc_id: r for r in notices.scan(docs).collect()}
     assert (found[150].labels, found[150].base_labels, found[150].n_base) == ("mit", "", 0)
@@ -173,6 +244,20 @@ def test_mixture_meets_its_targets(spark, docs, empty):
     assert mixing.with_probability(empty).count() == 0
 
 
+def test_mixture_to_given_targets(spark):
+    rows = [(i, prose(i, 50), "en" if i % 2 else "fr", f"s{i % 3}", "a" if i % 5 else "b") for i in range(600)] + [(600, "", "en", "s0", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, kind string")
+    sources = spark.createDataFrame([("s0", 1.0), ("s1", 3.0), ("elsewhere", 9.0)], "source string, target double")
+    kinds = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "topic string, target double")
+    mixed = mixing.with_probability(docs, {"source": sources, "topic": kinds}, F.col("kind"))
+    kept = F.sum(F.col("n_tokens") * F.col("probability"))
+    found = {r[0]: r[1] for c in ("source", "kind") for r in mixed.groupBy(c).agg(kept).collect()}
+    assert found["s2"] == 0
+    assert found["s1"] / found["s0"] == pytest.approx(3, rel=0.1)
+    assert found["a"] / found["b"] == pytest.approx(1, rel=0.1)
+    assert mixed.filter("doc_id = 600").first().probability == 1
+
+
 def test_mixture_is_fitted_until_slow_targets_hold(spark):
     cells = spark.createDataFrame([("a", "x", 100), ("b", "x", 100), ("b", "y", 100)], "source string, lang string, tokens long")
     sources = spark.createDataFrame([("a", 0.46), ("b", 0.54)], "source string, target double")
@@ -193,6 +278,11 @@ def test_one_odd_document_does_not_thin_out_the_mixture(spark):
     assert found["odd"].share < found["odd"].target
 
 
+def test_contradictory_labels_teach_nothing(spark, docs):
+    labels = spark.createDataFrame([(i * 10, k) for i in range(17) for k in (0, 1)], "doc_id long, quality int")
+    assert {r.quality_score for r in quality.with_score(docs, quality.train(docs, labels)).collect()} == {0.5}
+
+
 def test_quality_is_learnt_from_statistics(spark, docs, empty):
     rows = [(i, prose(i, 60) if i % 2 else "!! " * 40 + prose(i, 5).upper(), i % 2) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")

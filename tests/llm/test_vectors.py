@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from visitflow.llm import nearest, topk
+from visitflow.llm import vectors as vectors_module
 
 SHAPE = "vec_id long, embedding array<float>, label int"
 
@@ -32,6 +33,20 @@ def compare(found, x, scores):
     return got
 
 
+def test_vectors_that_share_an_id(spark, monkeypatch):
+    monkeypatch.setattr(vectors_module, "QUERY_ROWS", 2)
+    monkeypatch.setattr(vectors_module, "BLOCK_ROWS", 50)
+    good, _ = vectors()
+    x = np.array([r[1] for r in good])
+    x[[0, 8]] = [np.minimum(x[k], -5) for k in (0, 8)]
+    repeated = good + [(0, [float(v) for v in x[0]], None), (8, [float(v) for v in x[8]], None), good[50], good[51]]
+    table = spark.createDataFrame(repeated, SHAPE)
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    assert {len(v) for v in compare(nearest.nearest_by_cosine(table, F.col("id") % 50 == 0), x, unit @ unit.T).values()} == {5}
+    steps = np.floor(256 * x)
+    assert {len(v) for v in compare(topk.top_inner_products(table, F.col("id") % 50 == 0), steps, steps @ steps.T).values()} == {5}
+
+
 def test_nearest_by_cosine(spark):
     good, odd = vectors()
     x = np.array([r[1] for r in good])

@@ -23,20 +23,28 @@ TEST, FOLD, PARTS = 2, 3, 7
 
 _END = np.uint64(0x5DEECE66D)
 _QUESTION = "bucket long, chunk long, part int, keys binary, counts binary"
-_ANSWER = "chunk long, bucket long, tokens long, types long, counts binary, deleted binary"
+_ANSWER = "chunk long, bucket long, tokens long, fold_tokens long, types long, counts binary, deleted binary"
 _SCORE = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 #: Steps per factor of two when estimates are grouped to learn the weights.
 _STEPS = 4
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit values with bytes of equal weight side by side, so that they compress."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _values(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def _packed(keys: np.ndarray) -> bytes:
-    """Sorted 64-bit keys as differences, with bytes of equal weight side by side so that they compress."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted 64-bit keys as differences."""
+    return _planes(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_values(packed).view(np.uint64), dtype=np.uint64)
 
 
 def _tokens(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,7 +63,7 @@ def _ask(chunk: pa.Table, bits: int) -> pa.Table:
     _, words, pairs = _tokens(chunk)
     keys, counts = np.unique(np.concatenate([words, pairs]), return_counts=True)
     edges = np.searchsorted(keys >> np.uint64(64 - bits) if bits else keys * np.uint64(0), np.arange((1 << bits) + 1, dtype=np.uint64))
-    rows = [(b, _packed(keys[i:j]), counts[i:j].astype(np.uint32).tobytes()) for b, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if j > i]
+    rows = [(b, _packed(keys[i:j]), _planes(counts[i:j].astype(np.int64))) for b, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if j > i]
     bucket, packed, times = zip(*rows, strict=True)
     same = [chunk[c][:1].combine_chunks().take(pa.array([0] * len(rows))) for c in ("chunk", "part")]
     return pa.table([pa.array(bucket, pa.int64()), *same, pa.array(packed), pa.array(times)], names=["bucket", "chunk", "part", "keys", "counts"])
@@ -64,7 +72,7 @@ def _ask(chunk: pa.Table, bits: int) -> pa.Table:
 def _answer(questions: pa.Table) -> pa.Table:
     parts = questions["part"].to_numpy()
     keys = [_unpacked(k) for k in questions["keys"].to_pylist()]
-    counts = [np.frombuffer(c, np.uint32) for c in questions["counts"].to_pylist()]
+    counts = [_values(c) for c in questions["counts"].to_pylist()]
     known = np.unique(np.concatenate(keys))
     total, fold = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
     places = [np.searchsorted(known, k) for k in keys]
@@ -74,12 +82,12 @@ def _answer(questions: pa.Table) -> pa.Table:
         if part == FOLD:
             fold[place] += count
     words = (known & np.uint64(1)) == 0
-    facts = np.zeros((len(parts), 2), np.int64)
-    facts[0] = total[words].sum(), np.count_nonzero(total[words])
+    facts = np.zeros((len(parts), 3), np.int64)
+    facts[0] = total[words].sum(), fold[words].sum(), np.count_nonzero(total[words])
     return pa.table({
-        "chunk": questions["chunk"], "bucket": questions["bucket"], "tokens": facts[:, 0].copy(), "types": facts[:, 1].copy(),
-        "counts": pa.array([total[p].astype(np.uint32).tobytes() for p in places], pa.binary()),
-        "deleted": pa.array([(total - fold)[p].astype(np.uint32).tobytes() if part == FOLD else None for part, p in zip(parts, places, strict=True)], pa.binary()),
+        "chunk": questions["chunk"], "bucket": questions["bucket"], "tokens": facts[:, 0].copy(), "fold_tokens": facts[:, 1].copy(), "types": facts[:, 2].copy(),
+        "counts": pa.array([_planes(total[p]) for p in places], pa.binary()),
+        "deleted": pa.array([_planes((total - fold)[p]) if part == FOLD else None for part, p in zip(parts, places, strict=True)], pa.binary()),
     })
 
 
@@ -88,7 +96,7 @@ def _estimates(chunk: pa.Table, answers: pa.Table, column: str, tokens: int) ->
     owner, words, pairs = _tokens(chunk)
     keys, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
     order = np.argsort(answers["bucket"].to_numpy())
-    found = np.frombuffer(b"".join(answers[column].take(pa.array(order)).to_pylist()), np.uint32)[place].astype(float)
+    found = np.concatenate([_values(a) for a in answers[column].take(pa.array(order)).to_pylist()])[place].astype(float)
     count, pair = found[: len(words)], found[len(words) :]
     ends = count[-1:]  # the last token is an end
     context = np.concatenate([ends, count[:-1]])
@@ -155,10 +163,10 @@ def scores(docs: DataFrame) -> DataFrame:
     bits = max(0, (size // CHUNK_BYTES).bit_length())
     questions = rows.groupBy("chunk").applyInArrow(lambda c: _ask(c, bits), _QUESTION)
     answers = staged(questions.groupBy("bucket").applyInArrow(_answer, _ANSWER), "counts")
-    tokens, types = (int(x or 0) for x in answers.agg(F.sum("tokens"), F.sum("types")).first())
+    tokens, fold_tokens, types = (int(x or 0) for x in answers.agg(F.sum("tokens"), F.sum("fold_tokens"), F.sum("types")).first())
 
     fold = rows.filter(F.col("part") == FOLD).groupBy("chunk").cogroup(answers.filter("deleted IS NOT NULL").groupBy("chunk"))
-    kinds = fold.applyInArrow(lambda c, a: _grouped(c, a, tokens), "context long, word long, pair long, times long")
+    kinds = fold.applyInArrow(lambda c, a: _grouped(c, a, tokens - fold_tokens), "context long, word long, pair long, times long")
     # at most one row per step of the logarithms
     kinds = kinds.groupBy("context", "word", "pair").agg(F.sum("times").alias("times")).toArrow()
     weights = learn_weights(np.stack([kinds[c].to_numpy() for c in ("context", "word", "pair", "times")], axis=1), types)

@@ -17,10 +17,10 @@ from visitflow.llm.staging import staged
 
 #: Targets: a value's share of the tokens, raised to this power. Below 1, rare values gain.
 POWERS = {"source": 0.85, "lang": 0.9, "topic": 0.95}
-#: Rounds between two looks at the fit, and the largest error of a share that ends the fitting.
-ROUNDS, TOLERANCE = 4, 1e-4
-#: Between two looks, an error that falls by less than this has stopped falling.
-LEAST_GAIN = TOLERANCE / 1000
+#: Rounds before the first look at the fit, and later ones; and the largest error of a share that ends the fitting.
+ROUNDS, MOST_ROUNDS, TOLERANCE = 4, 16, 1e-4
+#: An error that falls by less than this part of itself between two looks has stopped falling.
+LEAST_GAIN = 0.02
 #: The cells that are to grow most are kept whole, up to this share of all tokens. They don't thin out the others.
 WHOLE_SHARE = 0.01
 
@@ -48,17 +48,19 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], limit: Column | None =
     `cells` has one row per combination of values with its positive `tokens`; each table in `targets`
     has the column's values and a positive `target` in any unit. Null is a value like others. No weight
     exceeds its cell's `limit`, as a share of the whole; the other cells then make up the targets. Targets
-    that contradict each other can't all hold: fitting then ends when the largest error no longer falls,
-    and the error that remains is logged.
+    that contradict each other can't all hold: fitting then ends when the largest error hardly falls any
+    more, and the error that remains is logged. Cells whose value has no target are left out.
     """
     joined = cells.withColumn("weight", F.col("tokens").cast("double"))
     for column, target in targets.items():
+        present = cells.select(F.col(column).alias("present")).distinct()
+        target = target.join(present, target[column].eqNullSafe(present["present"]), "left_semi")
         share = target.select(F.col(column).alias("value"), (F.col("target") / target.agg(F.sum("target")).scalar()).alias(f"{column}_target"))
         joined = joined.join(share, joined[column].eqNullSafe(share["value"])).drop("value")
     fitted = staged(joined, "mix")
-    before = math.inf
+    before, rounds = math.inf, ROUNDS
     while True:
-        for _ in range(ROUNDS):
+        for _ in range(rounds):
             for column in targets:
                 weight = F.col("weight") * F.col(f"{column}_target") / F.sum("weight").over(Window.partitionBy(column))
                 fitted = fitted.withColumn("weight", weight if limit is None else F.least(weight, limit))
@@ -67,25 +69,29 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], limit: Column | None =
         worst = fitted.select(reduce(lambda a, b: F.greatest(a, b), errors, F.lit(0.0)).alias("e")).agg(F.max("e")).first()[0]
         if worst is None or worst < TOLERANCE:
             break
-        if before - worst < LEAST_GAIN:
+        if before - worst < LEAST_GAIN * before < math.inf:
             log.warning("Shares of the mixture miss their targets by up to %.4f", worst)
             break
-        before = worst
+        before, rounds = worst, min(2 * rounds, MOST_ROUNDS)
     return fitted.select(*cells.columns, "weight")
 
 
-def with_probability(docs: DataFrame, powers: dict[str, float] = POWERS) -> DataFrame:
+def with_probability(docs: DataFrame, targets: dict[str, DataFrame] | None = None, topics: Column | None = None) -> DataFrame:
     """Add `n_tokens` (words), `topic`, and the calibrated `probability` to keep each document.
 
+    `targets` has a table for any of `source`, `lang` and `topic`, with that column and a positive `target`
+    weight in any unit; documents with a value that isn't in it get probability 0. A column without a
+    table keeps its shares, tempered by POWERS. `topics` names a document's topic; by default, `topic` does.
     The cells that are to grow most, with WHOLE_SHARE of all tokens at most, are kept whole and may miss
     their targets; `shares` tells by how much. All others are kept in proportion, so the expected shares
     of the sample meet the targets. A document without words has probability 1: it changes no share.
     Input columns with these three names are replaced.
     """
-    docs = docs.withColumn("topic", topic(F.coalesce("text", F.lit("")))).withColumn("n_tokens", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).cast("long"))
-    names = list(powers)
+    topics = topic(F.coalesce("text", F.lit(""))) if topics is None else topics
+    docs = docs.withColumn("topic", topics).withColumn("n_tokens", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).cast("long"))
+    names = list(POWERS)
     cells = staged(docs.groupBy(*names).agg(F.sum("n_tokens").alias("tokens")).filter("tokens > 0"), "mix")
-    targets = {c: tempered(cells, c, p) for c, p in powers.items()}
+    targets = {c: (targets or {}).get(c, tempered(cells, c, p)) for c, p in POWERS.items()}
     rates = rake(cells, targets).withColumn("rate", F.col("weight") / F.col("tokens"))
     whole, most = rates.agg(F.percentile("rate", 1 - WHOLE_SHARE, F.col("tokens")), F.max("rate")).first()
     if whole is not None and whole < most:
@@ -94,7 +100,7 @@ def with_probability(docs: DataFrame, powers: dict[str, float] = POWERS) -> Data
     rates = rates.select(*[F.col(c).alias(f"cell_{c}") for c in names], F.least(F.col("rate") / F.lit(whole).cast("double"), F.lit(1.0)).alias("probability"))
     same = reduce(lambda a, b: a & b, [docs[c].eqNullSafe(rates[f"cell_{c}"]) for c in names])
     kept = docs.drop("probability").join(rates, same, "left").drop(*[f"cell_{c}" for c in names])
-    return kept.withColumn("probability", F.when(F.col("n_tokens") == 0, 1.0).otherwise(F.coalesce("probability", F.lit(1.0))))
+    return kept.withColumn("probability", F.when(F.col("n_tokens") == 0, 1.0).otherwise(F.coalesce("probability", F.lit(0.0))))
 
 
 def shares(mixed: DataFrame, column: str, power: float) -> DataFrame:

@@ -1,6 +1,6 @@
 """Nearest vectors by cosine: a block join over int8 tiles with proven error bounds.
 
-Every block of vectors meets every query. A tile of int8 products gives each cosine with an
+Every block of vectors meets every block of queries. A tile of int8 products gives each cosine with an
 error bound, so only pairs that can still be among the best are computed in double precision.
 The bounds are valid for every pair, hence nothing is missed.
 """
@@ -28,8 +28,8 @@ def _quantise(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _solve(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     if queries.num_rows and block.num_rows:
-        q, x = vectors.matrix(queries["vector"]), vectors.matrix(block["vector"])
-        q_ids, x_ids = queries["id"].to_numpy(), block["id"].to_numpy()
+        q, x = vectors.matrix(queries["query"]), vectors.matrix(block["vector"])
+        q_ids, x_ids = queries["query_id"].to_numpy(), block["id"].to_numpy()
         q_norm, x_norm = np.sqrt((q * q).sum(axis=1)), np.sqrt((x * x).sum(axis=1))
         q8, q_scale, q_lost = _quantise(q / q_norm[:, None])
         x8, x_scale, x_lost = _quantise(x / x_norm[:, None])
@@ -60,13 +60,16 @@ def nearest_by_cosine(table: DataFrame, is_query: Column, k: int = 5, id_column:
     """Each query's `k` nearest other vectors: (query_id, rank, vec_id, score), ties to the smaller id.
 
     `is_query` is a condition on a column named `id`. Zero vectors, and those that
-    `vectors.usable` leaves out, are neither queries nor answers. Fewer than `k` other vectors: all.
+    `vectors.usable` leaves out, are neither queries nor answers. Rows that share an id count as one,
+    with the smallest of their vectors. Fewer than `k` other vectors: all.
     """
-    rows = vectors.usable(table, id_column, vector_column).filter(F.exists("vector", lambda v: v != 0))
-    blocks = -(-rows.count() // vectors.BLOCK_ROWS) or 1
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    queries = rows.filter(is_query).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    pairs = queries.groupBy("block").cogroup(dealt.groupBy("block")).applyInArrow(lambda q, x: _solve(q, x, k), _PAIRS)
+    rows = vectors.one_per_id(vectors.usable(table, id_column, vector_column).filter(F.exists("vector", lambda v: v != 0)))
+    number, asked = rows.agg(F.count("*"), F.count_if(is_query)).first()
+    blocks, turns = -(-number // vectors.BLOCK_ROWS) or 1, -(-asked // vectors.QUERY_ROWS) or 1
+    dealt = vectors.parts(rows, "block", blocks, turns, "turn")
+    queries = vectors.parts(rows.filter(is_query), "turn", turns, blocks, "block")
+    queries = queries.select(F.col("id").alias("query_id"), F.col("vector").alias("query"), F.col("turn").alias("own_turn"), F.col("block").alias("own_block"))
+    pairs = queries.groupBy("own_block", "own_turn").cogroup(dealt.groupBy("block", "turn")).applyInArrow(lambda q, x: _solve(q, x, k), _PAIRS)
     return vectors.best(pairs, k)
 
 

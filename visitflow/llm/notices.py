@@ -82,7 +82,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     Returns one row per document: its number of words, the places of phrases with the first and last
     start (words from 0, null without any), both kinds of labels, a score (1 for an exact phrase or
     notice, less by the share of edited characters, 0 without any) and the span of each notice.
-    Null and empty texts have no words.
+    Null and empty texts have no words. Rows that repeat or share an id are searched each by itself.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,16 +95,18 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
                     words = (whole or b"").translate(_WORDS).split()
                     body = b" %s " % b" ".join(words)
                     starts, base, spans, score = [], set(), [], 0.0
+                    gaps = np.flatnonzero(np.frombuffer(body, np.uint8) == 32)  # word i starts after gap i
                     for phrase, label in exact:
                         at = body.find(phrase)
                         while at >= 0:
-                            starts.append(body.count(b" ", 0, at))
+                            starts.append(at)
                             base.add(label)
                             at = body.find(phrase, at + 1)
+                    starts = np.searchsorted(gaps, starts).tolist()
                     for notice in fuzzy:
                         for start, end, edits in notice.search(body):
-                            first = body.count(b" ", 0, start) - 1
-                            spans.append({"label": notice.label, "first_word": first, "last_word": first + body.count(b" ", start, end), "edits": edits})
+                            first, last = (np.searchsorted(gaps, (start, end)) - 1).tolist()
+                            spans.append({"label": notice.label, "first_word": first, "last_word": last, "edits": edits})
                             score = max(score, 1 - edits / notice.size)
                     rows.append({
                         "doc_id": doc_id, "n_words": len(words), "n_base": len(starts),

@@ -116,7 +116,8 @@ def pack(items: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     place = F.col("lane_start") + F.col("rank")
     turn = place - F.col("low")
     return (
-        ranked.join(runs, (ranked["length"] == runs["length"]) & place.between(F.col("low"), F.col("high")))
+        # a sweep leaves a few runs per length, whatever the number of rows
+        ranked.join(F.broadcast(runs), (ranked["length"] == runs["length"]) & place.between(F.col("low"), F.col("high")))
         .select(
             *[ranked[c] for c in items.columns],
             (F.col("first") + F.floor(turn / F.col("each"))).alias("sequence_id"),

@@ -85,12 +85,16 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Tree
     """Learn `labels.quality` of documents from their texts.
 
     Uses at most `rows` labelled documents of the training part, taken in the order of a hash of
-    their id. Labels that are null or belong to no document are left out.
+    their id. Labels that are null or belong to no document are left out, and so are documents with
+    contradictory labels.
     """
     chosen = (
         labels.select("doc_id", "quality")
         .filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & training_part("doc_id"))
-        .dropDuplicates(["doc_id"])
+        .groupBy("doc_id")
+        .agg(F.min("quality").alias("quality"), F.max("quality").alias("other"))
+        .filter("quality = other")
+        .select("doc_id", "quality")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
     )

@@ -15,12 +15,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitflow.llm import bwt, text
-from visitflow.llm.staging import staged
+from visitflow.llm.staging import staged, unused
 
 LENGTH = 200
 #: Bytes of an anchor. Longer ones are rarer by chance, but leave windows fewer to choose from.
@@ -34,7 +34,7 @@ TASK_STRETCHES, SHARD_STRETCHES = 4_096, 1_024
 #: Text searched for anchors at a time. Places in it must fit into the low bits of a hash.
 BLOCK = 1 << 20
 
-_STRETCH = "doc_id long, start long, windows int, anchor long, content long"
+_STRETCH = "row long, start long, windows int, anchor long, content long"
 _AT = np.uint64((1 << 24) - 1)
 
 
@@ -65,11 +65,16 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return owner, begin - offsets[owner], windows, anchors[at], text.spans_hash(data, begin, begin + windows + length - 1)
 
 
+def _row() -> Column:
+    """Tells rows apart, also those that share an id. Rows with equal ids and texts lose the same passages."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _cut(docs: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text.slices(batch, size=BLOCK):
-                ids = part.column("doc_id").to_numpy()
+                ids = part.column("row").to_numpy()
                 data, offsets = text.utf8(part.column("text"))
                 # a longer text is read in overlapping parts
                 for low in range(0, max(len(data), 1), BLOCK):
@@ -79,7 +84,7 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
                     columns = [pa.array(ids[owner]), pa.array(start), pa.array(windows.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))]
                     yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in _STRETCH.split(", ")])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(cut, _STRETCH)
+    return docs.filter(F.octet_length("text") >= length).select(_row().alias("row"), "text").mapInArrow(cut, _STRETCH)
 
 
 def _merged(group: pa.Table, length: int) -> pa.Table:
@@ -127,21 +132,26 @@ def _windows(bodies: DataFrame, length: int) -> DataFrame:
 
 
 def _counted(bodies: DataFrame, length: int) -> DataFrame:
-    """Like `_merged`, for anchors whose stretches no single task can hold: one run per repeated window."""
+    """Like `_merged`, for anchors whose stretches no single task can hold."""
     windows = _windows(bodies, length)
     common = windows.groupBy("anchor", "hash").agg(F.sum("times").alias("n")).filter("n > 1")
-    return windows.join(common, ["anchor", "hash"], "left_semi").select("anchor", "content", F.col("window").alias("low"), F.col("window").alias("high"))
+    repeated = windows.join(common, ["anchor", "hash"], "left_semi")
+    # neighbouring windows keep their distance to the place in the order
+    place = F.row_number().over(Window.partitionBy("anchor", "content").orderBy("window"))
+    runs = repeated.withColumn("run", F.col("window") - place).groupBy("anchor", "content", "run")
+    return runs.agg(F.min("window").alias("low"), F.max("window").alias("high")).select("anchor", "content", "low", "high")
 
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, runs): for each document with any, where windows start that also start elsewhere.
+    """(row, runs): for each document with any, where windows start that also start elsewhere.
 
-    `runs` lists structs of first byte and end of the covered bytes; they can overlap.
+    `row` is what `_row` gives; `runs` lists structs of first byte and end of the covered bytes, which
+    can overlap.
     """
     found = _cut(docs, length)
     common = found.groupBy("anchor").count().filter("count > 1").select("anchor")
     found = staged(found.join(common, "anchor", "left_semi"), "stretches")
-    contents = found.groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start", "windows")).alias("at"))
+    contents = found.groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(F.struct("row", "start", "windows")).alias("at"))
     mixed = contents.groupBy("anchor").count().filter("count > 1")
     mixed = staged(contents.join(mixed, "anchor").select("anchor", "content", "times", "at.*", (F.col("count") > TASK_STRETCHES).alias("crowded")), "contents")
     shape = "anchor long, content long, times long, windows int, body binary"
@@ -156,8 +166,8 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["anchor", "content", "times", "windows", "body"])
 
     def bodies(some: DataFrame) -> DataFrame:
-        wanted = some.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "content", "times")).alias("parts"))
-        return docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("text", "parts").mapInArrow(take, shape)
+        wanted = some.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "anchor", "content", "times")).alias("parts"))
+        return docs.select(_row().alias("row"), "text").join(wanted, "row").select("text", "parts").mapInArrow(take, shape)
 
     tasks = -(-mixed.count() // TASK_STRETCHES) or 1
     runs = bodies(mixed.filter("NOT crowded")).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks))).applyInArrow(lambda g: _merged(g, length), "anchor long, content long, low int, high int")
@@ -168,9 +178,11 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     known = staged(mixed.select("anchor", "content").join(partly, ["anchor", "content"], "left"), "runs").withColumn("compared", F.lit(True))
     spans = found.join(known, ["anchor", "content"], "left").withColumn("runs", F.when(F.col("compared"), F.col("runs")).otherwise(whole))
     return (
-        spans.select("doc_id", "start", F.explode("runs").alias("r"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct((F.col("start") + F.col("r.low")).alias("low"), (F.col("start") + F.col("r.high") + length).alias("high"))).alias("runs"))
+        spans.select("row", "start", F.explode("runs").alias("r"))
+        .select("row", (F.col("start") + F.col("r.low")).alias("low"), (F.col("start") + F.col("r.high") + length).alias("high"))
+        .distinct()  # rows that repeat have their runs in common
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("low", "high")).alias("runs"))
     )
 
 
@@ -186,16 +198,17 @@ def _kept(size: int, runs: list[dict] | None) -> list[tuple[int, int]]:
 
 def _rewritten(docs: DataFrame, length: int, fields: list[T.StructField], row: Callable[[bytes | None, list[tuple[int, int]]], tuple]) -> DataFrame:
     """Add columns made by `row` from each text's bytes and the parts that stay."""
-    runs = repeated_runs(docs, length).withColumnRenamed("doc_id", "run_doc")
-    joined = docs.join(runs, F.col("doc_id").cast("long") == F.col("run_doc"), "left").drop("run_doc")
-    shape = T.StructType([f for f in joined.schema.fields if f.name != "runs"] + fields)
+    row_name, runs_name = unused(docs, "run_row"), unused(docs, "runs")
+    runs = repeated_runs(docs, length).select(F.col("row").alias(row_name), F.col("runs").alias(runs_name))
+    joined = docs.withColumn(row_name, _row()).join(runs, row_name, "left").drop(row_name)
+    shape = T.StructType([f for f in joined.schema.fields if f.name != runs_name] + fields)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text.slices(batch):
                 bodies = part.column("text").cast(pa.binary()).to_pylist()
-                made = [row(body, _kept(len(body or b""), runs)) for body, runs in zip(bodies, part.column("runs").to_pylist(), strict=True)]
-                kept = [name for name in part.schema.names if name != "runs"]
+                made = [row(body, _kept(len(body or b""), runs)) for body, runs in zip(bodies, part.column(runs_name).to_pylist(), strict=True)]
+                kept = [name for name in part.schema.names if name != runs_name]
                 new = [pa.array(c) for c in zip(*made, strict=True)]
                 yield pa.RecordBatch.from_arrays([*(part.column(n) for n in kept), *new], names=[*kept, *(f.name for f in fields)])
 
@@ -205,15 +218,15 @@ def _rewritten(docs: DataFrame, length: int, fields: list[T.StructField], row: C
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Remove from every text the bytes covered by strings of `length` bytes that start elsewhere too.
 
-    All copies go. A character that loses some of its bytes goes as a whole. Null texts, rows without
-    an id and all other columns stay as they are.
+    All copies go, also those in rows that repeat or share an id. A character that loses some of its
+    bytes goes as a whole. Null texts and all other columns stay as they are.
     """
 
     def row(body: bytes | None, kept: list[tuple[int, int]]) -> tuple:
         return (None if body is None else b"".join(body[a:b] for a, b in kept).decode(errors="ignore"),)
 
-    names = docs.columns
-    return _rewritten(docs, length, [T.StructField("_kept_text", T.StringType())], row).drop("text").withColumnRenamed("_kept_text", "text").select(names)
+    names, kept = docs.columns, unused(docs, "kept_text")
+    return _rewritten(docs, length, [T.StructField(kept, T.StringType())], row).drop("text").withColumnRenamed(kept, "text").select(names)
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ to groups for which it can hold one of the best scores. Each group is then solve
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,8 @@ from visitflow.llm import vectors
 
 #: Cells of the data; the pivots are a sample of as many vectors.
 CELLS = 64
-#: Queries per group, about.
-GROUP_QUERIES = 4_096
+
+log = logging.getLogger(__name__)
 
 _CELL = "id long, vector array<double>, cell int, distance double, query_group int, query_distance double"
 
@@ -83,28 +84,34 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 5, scale: in
 
     Components count as floor(`scale` * x), so scores are exact integers; ties go to the smaller id.
     `is_query` is a condition on a column named `id`. Rows that `vectors.usable` leaves out take no
-    part. Fewer than `k` other vectors: all of them.
+    part. Rows that share an id count as one, with the smallest of their vectors. Fewer than `k`
+    other vectors: all of them.
     """
-    rows = vectors.usable(table, id_column, vector_column)
+    rows = vectors.one_per_id(vectors.usable(table, id_column, vector_column))
     rows = rows.withColumn("vector", F.transform("vector", lambda v: F.floor(v * scale).cast("double")))
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(CELLS).collect()
     if not sample:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     pivots = np.unique(np.array([r["vector"] for r in sample]), axis=0)
     n_queries = rows.filter(is_query).count()
-    groups = min(len(pivots), -(-n_queries // GROUP_QUERIES) or 1)
+    groups = min(len(pivots), -(-n_queries // vectors.QUERY_ROWS) or 1)
     assigned = _assigned(rows, pivots, groups)
     cells = assigned.groupBy("cell").agg(F.count("*").alias("size"), F.max("distance").alias("radius")).collect()
-    reach = assigned.filter(is_query).groupBy("query_group").agg(F.max("query_distance").alias("radius")).collect()
-    copies = rows.sparkSession.createDataFrame(_needed(pivots, cells, reach, k), "cell int, query_group int")
+    reach = assigned.filter(is_query).groupBy("query_group").agg(F.max("query_distance").alias("radius"), F.count("*").alias("size")).collect()
+    needed = _needed(pivots, cells, reach, k)
+    log.info("Copied %d of %d pairs of cells and query groups", len(needed), len(cells) * len(reach))
     blocks = -(-sum(c["size"] for c in cells) // vectors.BLOCK_ROWS) or 1
-    dealt = (
-        assigned.select("id", "vector", "cell").join(copies, "cell").select("id", "vector", "query_group", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
-    )
-    queries = assigned.filter(is_query).select(
-        F.col("id").alias("query_id"), F.col("vector").alias("query"), F.col("query_group").alias("own_group"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")
+    # a group with many queries takes several turns
+    turns = {r["query_group"]: -(-r["size"] // vectors.QUERY_ROWS) for r in reach}
+    copies = rows.sparkSession.createDataFrame([(c, g, t) for c, g in needed for t in range(turns[g])], "cell int, query_group int, turn int")
+    own_turns = rows.sparkSession.createDataFrame(list(turns.items()), "query_group int, turns int")
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
+    dealt = assigned.select("id", "vector", "cell").join(copies, "cell").select("id", "vector", "query_group", "turn", block)
+    queries = assigned.filter(is_query).join(own_turns, "query_group").select(
+        F.col("id").alias("query_id"), F.col("vector").alias("query"), F.col("query_group").alias("own_group"), F.pmod(F.xxhash64("id"), F.col("turns")).cast("int").alias("own_turn"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("own_block"),
     )
-    pairs = queries.groupBy("own_group", "block").cogroup(dealt.groupBy("query_group", "block")).applyInArrow(
+    pairs = queries.groupBy("own_group", "own_turn", "own_block").cogroup(dealt.groupBy("query_group", "turn", "block")).applyInArrow(
         lambda q, x: _solve(q, x, k), "query_id long, vec_id long, score long"
     )
     return vectors.best(pairs, k)

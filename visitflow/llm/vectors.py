@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors that one task compares with the queries at a time.
-BLOCK_ROWS = 16_384
+#: Vectors and queries that meet in one task, about.
+BLOCK_ROWS, QUERY_ROWS = 16_384, 4_096
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str, named: bool = True) -> DataFrame:
@@ -27,6 +27,21 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str, named: bool =
     return rows.filter(F.size(x) == (length["n"] if length else 0))
 
 
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """Rows (id, vector) with the smallest of the vectors that share an id."""
+    repeated = rows.groupBy("id").count().filter("count > 1").select("id")
+    if repeated.isEmpty():
+        return rows
+    least = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.min("vector").alias("vector"))
+    return rows.join(repeated, "id", "left_anti").unionByName(least)
+
+
+def parts(rows: DataFrame, column: str, number: int, copies: int, copy_column: str) -> DataFrame:
+    """Deal rows to `number` parts by their id, and copy each row for every part of the other side."""
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long")))
+    return rows.withColumn(column, F.pmod(F.xxhash64("id"), F.lit(number))).withColumn(copy_column, other)
+
+
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A list column as a matrix of doubles."""
     if isinstance(column, pa.ChunkedArray):
