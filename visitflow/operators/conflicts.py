@@ -8,19 +8,22 @@ rejected file claims no keys.  So when a overlaps b and b overlaps c, a and c
 are stored and b is not -- "lowest filename wins each key" would be wrong.
 
 The walk only matters for *contested* keys (held by two or more files);
-every other file is decided without it.  It runs in rounds of per-key
-aggregates (no file pairs are formed), so a key shared by thousands of files
-costs one group, not millions of pairs.
+every other file is decided without it.  It takes one round for each block of
+some million contested rows, however long the chains of overlapping files are.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.session import numbered, staged
+from visitflow.session import numbered, running_total, staged
 
 KEY = ("clinic_id", "appointment_date")
+#: Contested rows that one task walks through at a time, about.
+BLOCK_KEYS = 2_000_000
 
 
 def stored_conflicts(new_counts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -56,23 +59,48 @@ def contested_keys(new_counts: DataFrame) -> DataFrame:
     return held.where(F.col("files") > 1)
 
 
+def _decide(block: pa.Table) -> pa.Table:
+    """Walk the files of one block in name order; a file is accepted if all its keys are still free."""
+    clinics = block["clinic_id"].combine_chunks().dictionary_encode().indices.to_numpy(zero_copy_only=False)
+    days = block["appointment_date"].cast(pa.int32()).to_numpy()
+    _, keys = np.unique((clinics.astype(np.int64) << 32) + days, return_inverse=True)
+    order = np.argsort(block["upto"].to_numpy(), kind="stable")
+    first = np.flatnonzero(np.diff(block["upto"].to_numpy()[order], prepend=-1))
+    taken = np.zeros(len(keys), bool)
+    accepted = []
+    for mine in np.split(keys[order], first[1:]):
+        accepted.append(not taken[mine].any())
+        taken[mine] |= accepted[-1]
+    return pa.table({"filename": block["filename"].take(pa.array(order[first])), "accepted": accepted})
+
+
 def _walk(held: DataFrame) -> DataFrame:
     """Decide the files of contested ``(filename, key)`` rows: ``(filename, accepted)``.
 
-    A file that comes first on all its keys is accepted, and the files that
-    share a key with it are rejected.  The next round sees only undecided
-    files with the keys they still contest.
+    The files form blocks in name order with about ``BLOCK_KEYS`` rows each.
+    Block after block, files with a key that an earlier block claimed are
+    rejected, and one task walks through the others.
     """
+    keys = held.groupBy("filename").agg(F.count(F.lit(1)).alias("keys"))
+    files = running_total(keys, "upto", F.col("keys"), F.asc("filename"))
+    files = files.select("filename", "upto", F.floor((F.col("upto") - 1) / BLOCK_KEYS).alias("block"))
+    held = staged(held.join(files, "filename").repartitionByRange("block", "upto"), "walk")
+    last = held.agg(F.max("block")).first()[0]
     decided = held.select("filename", F.lit(True).alias("accepted")).limit(0)
-    while not held.isEmpty():
-        first = held.groupBy(*KEY).agg(F.min("filename").alias("first"))
-        leads = held.join(first, list(KEY)).groupBy("filename").agg(F.min(F.col("filename") == F.col("first")).alias("accepted"))
-        winners = staged(leads.where("accepted"), "walk")
-        taken = held.join(winners, "filename", "left_semi").select(*KEY).distinct()
-        losers = held.join(taken, list(KEY), "left_semi").select("filename").distinct().join(winners, "filename", "left_anti")
-        settled = staged(winners.union(losers.withColumn("accepted", F.lit(False))), "walk")
-        decided = decided.union(settled)
-        held = staged(held.join(settled, "filename", "left_anti"), "walk")
+    claimed = None
+    for number in range(0 if last is None else last + 1):
+        block = held.where(F.col("block") == number)
+        late = None
+        if claimed is not None:
+            late = staged(block.join(claimed, list(KEY), "left_semi").select("filename").distinct(), "walk")
+            block = block.join(late, "filename", "left_anti")
+        found = staged(block.groupBy("block").applyInArrow(_decide, "filename string, accepted boolean"), "walk")
+        decided = decided.union(found)
+        if late is not None:
+            decided = decided.union(late.withColumn("accepted", F.lit(False)))
+        if number < last:
+            new = block.join(found.where("accepted"), "filename", "left_semi").select(*KEY)
+            claimed = staged(new if claimed is None else claimed.union(new), "walk")
     return decided
 
 

@@ -78,18 +78,23 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame, column: str, *order: Column) -> DataFrame:
-    """Add ``column``: the place of each row, from 1, when the table is sorted by ``order``.
+def running_total(df: DataFrame, column: str, amount: Column, *order: Column) -> DataFrame:
+    """Add ``column``: the sum of ``amount`` up to and with each row, when the table is sorted by ``order``.
 
-    Rows are range-partitioned and numbered inside their partition; only one
+    Rows are range-partitioned and added up inside their partition; only one
     row per partition goes through a single task, to sum up what lies before.
     """
-    parts = staged(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "numbered")
+    parts = staged(df.withColumn("_amount", amount).repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "sorted")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    sizes = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
-    inside = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    return parts.join(sizes, "_part").withColumn(column, F.col("_before") + inside).drop("_part", "_before")
+    sizes = parts.groupBy("_part").agg(F.sum("_amount").alias("_total"))
+    sizes = sizes.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    inside = F.sum("_amount").over(Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return parts.join(sizes, "_part").withColumn(column, F.col("_before") + inside).drop("_part", "_before", "_amount")
+
+
+def numbered(df: DataFrame, column: str, *order: Column) -> DataFrame:
+    """Add ``column``: the place of each row, from 1, when the table is sorted by ``order``."""
+    return running_total(df, column, F.lit(1), *order)
 
 
 def spread(df: DataFrame) -> DataFrame:
