@@ -32,6 +32,12 @@ def _assessment(spark: SparkSession, tables_dir: str, as_of: AsOf) -> quality.As
     return quality.assess(read_landing_files(spark, tables_dir), read_booking_rows(spark, tables_dir), as_of)
 
 
+def _row_assessment(spark: SparkSession, tables_dir: str, as_of: AsOf, cells: tuple[str, ...] = ()) -> quality.Assessment:
+    """The same for results that name single rows, whose text is parsed once."""
+    rows = quality.staged_rows(read_booking_rows(spark, tables_dir), as_of, cells)
+    return quality.assess(read_landing_files(spark, tables_dir), rows)
+
+
 # -- landing folder and files -------------------------------------------------
 
 def list_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +74,7 @@ def detect_empty_files(spark: SparkSession, tables_dir: str, as_of: AsOf = None)
 # -- row cleaning -------------------------------------------------------------
 
 def quality_report(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    return quality.quality_report(_assessment(spark, tables_dir, as_of))
+    return quality.quality_report(_row_assessment(spark, tables_dir, as_of))
 
 
 def clean_and_count(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -81,19 +87,19 @@ def rejection_counts(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -
 
 def rejected_rows(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Write the dropped rows to a quarantine table in the checkpoint folder, and read it."""
-    return staged(quality.rejected_rows(_assessment(spark, tables_dir, as_of)), "rejected-rows")
+    return staged(quality.rejected_rows(_row_assessment(spark, tables_dir, as_of, quality.CELLS)), "rejected-rows")
 
 
 def duplicate_appointments(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    return quality.duplicate_appointments(_assessment(spark, tables_dir, as_of))
+    return quality.duplicate_appointments(_row_assessment(spark, tables_dir, as_of, quality.CELLS))
 
 
 def quality_by_clinic(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    return quality.quality_by_clinic(_assessment(spark, tables_dir, as_of))
+    return quality.quality_by_clinic(_row_assessment(spark, tables_dir, as_of))
 
 
 def resent_bookings_by_file(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    return quality.resent_bookings_by_file(_assessment(spark, tables_dir, as_of))
+    return quality.resent_bookings_by_file(_row_assessment(spark, tables_dir, as_of))
 
 
 def audit_stored_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +141,7 @@ def offset_date_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- approximate profiles -----------------------------------------------------
 
 def approx_distinct_appointments_per_clinic(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    return approx.approx_distinct_appointments_per_clinic(_assessment(spark, tables_dir, as_of))
+    return approx.approx_distinct_appointments_per_clinic(_row_assessment(spark, tables_dir, as_of))
 
 
 def approx_daily_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,8 +17,7 @@ retry reads them again) and its counts invisible.  Running again with no new fil
 adds one warning and nothing else.
 
 Only file-level data reaches the driver: candidate names (to hand the CSV
-reader its paths), the largest stored id, and -- when proven small -- the
-contested keys of the conflict walk.
+reader its paths) and the largest stored id.
 """
 
 from __future__ import annotations
@@ -212,10 +211,10 @@ def run_ingest(
 
     readable = [r["filename"] for r in candidates if r["size_bytes"] > 0 and not is_hidden(r["filename"])]
     scan = scan_landing(spark, landing_dir, readable, lambda df, name: stage(df, f"{staging}/work/{name}"))
-    # Bound rows are staged before cleaning: the optimizer would otherwise fold
-    # the header-position CASE into every cleaning expression.
+    # Bound rows are staged before cleaning: one generated method for both is too
+    # large for the JIT compiler, and takes three times as long.
     bound = stage(scan.rows, f"{staging}/work/rows")
-    tagged = stage(quality.tag_rows(bound, as_of), f"{staging}/work/tagged")
+    tagged = quality.staged_rows(bound, as_of, quality.CELLS)
     manifest = manifest.join(scan.headers.select("filename", "header", "header_names"), "filename", "left")
 
     plan = plan_ingest(

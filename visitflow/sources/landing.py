@@ -215,18 +215,11 @@ def bind_records(records: DataFrame) -> LandingScan:
     )
     joined = records.join(bounded_broadcast(positions), "filename").where(F.col("rec") > F.col("header_rec"))
 
-    def cell_at(position: F.Column) -> F.Column:
-        # A CASE over the header position picks the positional column without
-        # building a per-row array; a position of 0 (name absent) gives null.
-        expr = F.when(position == 1, F.col(cols[0]))
-        for i, c in enumerate(cols[1:], start=2):
-            expr = expr.when(position == i, F.col(c))
-        return expr
-
     rows = joined.select(
         F.col("filename").alias("path"),
         (F.col("rec") - F.col("header_rec")).alias("row_pos"),
-        *[cell_at(F.col(f"pos_{c}")).alias(c) for c in REQUIRED_COLUMNS],
+        # position 0 (name absent) gives null
+        *[F.get(F.array(*cols), F.col(f"pos_{c}") - 1).alias(c) for c in REQUIRED_COLUMNS],
         "n_fields",
     )
     return LandingScan(headers=headers.drop("header_rec"), rows=rows)
