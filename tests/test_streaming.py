@@ -57,6 +57,13 @@ def test_stream_restart_late_and_rewritten_files(spark, scratch):
     ingest_stream(spark, landing, store, checkpoint, AS_OF).awaitTermination()
     assert len(_counts(store)) == 3
 
+    # An empty file that arrives alone gets its status and alert too.
+    open(os.path.join(landing, "void.csv"), "w").close()
+    ingest_stream(spark, landing, store, checkpoint, AS_OF).awaitTermination()
+    assert store.ledger().where("filename = 'void.csv' AND status = 'Failed'").count() == 1
+    assert store.alerts().where("file = 'void.csv'").count() == 1
+    assert store.alerts().where("status = 'warning'").count() == 0
+
 
 def test_stream_equals_batch_run(spark, scratch):
     landing = os.path.join(scratch, "landing")

@@ -28,20 +28,19 @@ def with_header_info(manifest: DataFrame) -> DataFrame:
 
     ``header_names``: comma-separated parts of ``header``, trimmed and
     lower-cased, in header order; ``header_width``; ``missing``: the absent
-    required names, sorted; ``duplicate_names``: true when two names that aren't
-    empty are equal once normalised.  A manifest from the CSV reader has ``header_names``
-    already; there, a quoted comma belongs to its name.
+    required names, sorted; ``duplicate_names``: true when two names are equal
+    once normalised, blank ones included.  A manifest from the CSV reader has
+    ``header_names`` already; there, a quoted comma belongs to its name.
     """
     names = F.col("header_names") if "header_names" in manifest.columns else F.transform(F.split(F.col("header"), ",", -1), lambda x: F.lower(strip_space(x)))
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
-    named = F.filter("header_names", lambda x: x != "")
     return (
         manifest.withColumn("header_names", names)
         .withColumn("header_width", F.size("header_names"))
         .withColumn("missing", F.array_sort(F.array_except(required, F.col("header_names"))))
         .withColumn(
             "duplicate_names",
-            F.size(F.array_distinct(named)) < F.size(named),
+            F.size(F.array_distinct("header_names")) < F.size("header_names"),
         )
     )
 

@@ -174,7 +174,8 @@ def run_ingest(
     """Ingest the new CSV files of ``landing_dir`` into ``store``; returns the run's verdicts.
 
     ``only`` limits the run to the named root files (a streaming batch) and
-    those that a stream never names: empty files and hidden names;
+    those that a stream never names, empty files and hidden names, and raises no
+    warning if there are none;
     ``run_id`` lets a replayed batch reclaim the null-status files it
     registered before it stopped.  ``merge`` adds the counts of clinic days
     that arrive in several files instead of failing those files; read them
@@ -202,7 +203,7 @@ def run_ingest(
         ledger = ledger.where(~again)
     candidates = files.find_new_files(manifest, ledger).select("filename", "size_bytes").collect()
     if not candidates:
-        if not retry and log.where(own).isEmpty():  # else a finished batch is replayed
+        if not retry and only is None:  # a stream's batch may hold files that no run reads
             store.write_alerts(alert_ops.no_new_files_alert(spark.createDataFrame([], "filename string")), run_id)
         return spark.createDataFrame([], "filename string, status string, counts_written bigint, message string")
 
