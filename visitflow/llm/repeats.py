@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,14 +132,14 @@ def _windows(bodies: DataFrame, length: int) -> DataFrame:
 
 
 def _counted(bodies: DataFrame, length: int) -> DataFrame:
-    """Like `_merged`, for anchors whose stretches no single task can hold."""
+    """(anchor, content, runs) for anchors whose stretches no single task can hold."""
     windows = _windows(bodies, length)
     common = windows.groupBy("anchor", "hash").agg(F.sum("times").alias("n")).filter("n > 1")
-    repeated = windows.join(common, ["anchor", "hash"], "left_semi")
-    # neighbouring windows keep their distance to the place in the order
-    place = F.row_number().over(Window.partitionBy("anchor", "content").orderBy("window"))
-    runs = repeated.withColumn("run", F.col("window") - place).groupBy("anchor", "content", "run")
-    return runs.agg(F.min("window").alias("low"), F.max("window").alias("high")).select("anchor", "content", "low", "high")
+    repeated = windows.join(common, ["anchor", "hash"], "left_semi").groupBy("anchor", "content").agg(F.sort_array(F.collect_set("window")).alias("w"))
+    # neighbouring windows form one run
+    lows = F.filter("w", lambda x, i: ~F.get("w", i - 1).eqNullSafe(x - 1))
+    highs = F.filter("w", lambda x, i: ~F.get("w", i + 1).eqNullSafe(x + 1))
+    return repeated.select("anchor", "content", F.zip_with(lows, highs, lambda a, b: F.struct(a.alias("low"), b.alias("high"))).alias("runs"))
 
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -171,18 +171,17 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     tasks = -(-mixed.count() // TASK_STRETCHES) or 1
     runs = bodies(mixed.filter("NOT crowded")).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks))).applyInArrow(lambda g: _merged(g, length), "anchor long, content long, low int, high int")
-    if not mixed.filter("crowded").isEmpty():
-        runs = runs.union(_counted(staged(bodies(mixed.filter("crowded")), "crowded"), length))
     partly = runs.groupBy("anchor", "content").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
+    if not mixed.filter("crowded").isEmpty():
+        partly = partly.union(_counted(staged(bodies(mixed.filter("crowded")), "crowded"), length))
     whole = F.array(F.struct(F.lit(0).alias("low"), (F.col("windows") - 1).alias("high")))
     known = staged(mixed.select("anchor", "content").join(partly, ["anchor", "content"], "left"), "runs").withColumn("compared", F.lit(True))
     spans = found.join(known, ["anchor", "content"], "left").withColumn("runs", F.when(F.col("compared"), F.col("runs")).otherwise(whole))
     return (
         spans.select("row", "start", F.explode("runs").alias("r"))
         .select("row", (F.col("start") + F.col("r.low")).alias("low"), (F.col("start") + F.col("r.high") + length).alias("high"))
-        .distinct()  # rows that repeat have their runs in common
         .groupBy("row")
-        .agg(F.collect_list(F.struct("low", "high")).alias("runs"))
+        .agg(F.collect_set(F.struct("low", "high")).alias("runs"))  # rows that repeat have their runs in common
     )
 
 
