@@ -44,6 +44,53 @@ def test_daily_totals(counts):
     ]
 
 
+def _jan(*days):
+    return tuple(dt.date(2024, 1, d) for d in days)
+
+
+def test_changes_compare_with_the_last_day_that_has_counts(counts):
+    columns = ("appointment_date", "prev_date", "total_appointments", "prev_total", "spike")
+    rise, dip, fall = (*_jan(2, 1), 10, 3, 7), (*_jan(3, 2), 8, 10, -2), (*_jan(8, 3), 5, 8, -3)
+    assert sorted(_rows(reports.overall_day_changes(counts), *columns)) == [rise, dip, fall]
+    assert _rows(reports.top_spikes_overall(counts, 2), *columns) == [rise, dip]
+    # `b` rises by one twice, so the earlier day comes first; `c` has nothing to compare with.
+    a, b = [("a", *_jan(2, 1), 8, 2, 6), ("a", *_jan(8, 2), 5, 8, -3)], [("b", *_jan(2, 1), 2, 1, 1), ("b", *_jan(3, 2), 3, 2, 1)]
+    assert sorted(_rows(reports.clinic_day_changes(counts), "clinic_id", *columns)) == a + b
+    assert sorted(_rows(reports.top_spikes_per_clinic(counts, 1), "clinic_id", *columns)) == [a[0], b[0]]
+    assert sorted(_rows(reports.top_drops_per_clinic(counts, 1), "clinic_id", *columns)) == [a[1], b[0]]
+
+
+def test_spans_gaps_and_rolling_averages(counts):
+    spans = _rows(reports.clinic_activity_span(counts), "clinic_id", "first_date", "last_date", "days", "total")
+    assert sorted(spans) == [("a", *_jan(1, 8), 3, 15), ("b", *_jan(1, 3), 3, 6), ("c", *_jan(3, 3), 1, 5)]
+    gaps = _rows(reports.clinic_longest_gaps(counts), "clinic_id", "gap_start", "gap_end", "gap_days")
+    assert sorted(gaps) == [("a", *_jan(2, 8), 6), ("b", *_jan(1, 2), 1)]
+    rolling = reports.rolling_average_per_clinic(counts).where("clinic_id = 'a'")
+    assert sorted(_rows(rolling, "appointment_date", "rolling_sum", "observed_days", "rolling_avg")) == [
+        (*_jan(1), 2, 1, 2.0), (*_jan(2), 10, 2, 5.0), (*_jan(8), 13, 2, 6.5),
+    ]
+
+
+def test_weeks_and_weekdays_of_clinics(counts):
+    assert sorted(_rows(reports.weekly_totals(counts), "week_start", "appointments", "days")) == [(*_jan(1), 21, 3), (*_jan(8), 5, 1)]
+    weekdays = {(c, w[:3]): rest for c, w, *rest in _rows(reports.clinic_weekday_averages(counts), "clinic_id", "weekday_name", "days", "avg_appointments")}
+    assert weekdays[("a", "Mon")] == [2, 3.5] and weekdays[("a", "Tue")] == [1, 8.0] and len(weekdays) == 6
+    busiest = _rows(reports.busiest_weekday_per_clinic(counts), "clinic_id", "weekday_name", "avg_appointments")
+    assert sorted((c, w[:3], n) for c, w, n in busiest) == [("a", "Tue", 8.0), ("b", "Wed", 3.0), ("c", "Wed", 5.0)]
+
+
+def test_months_without_counts_are_skipped(spark):
+    # In January both clinics average 4; `a` has no February.
+    rows = [("a", dt.date(2024, 1, 31), 4), ("a", dt.date(2024, 3, 1), 10), ("a", dt.date(2024, 3, 31), 2), ("b", dt.date(2024, 1, 5), 4)]
+    counts = spark.createDataFrame(rows, "clinic_id string, appointment_date date, appointment_count long")
+    assert sorted(_rows(reports.monthly_clinic_counts(counts), "clinic_id", "month", "appointments", "days")) == [
+        ("a", "2024-01", 4, 1), ("a", "2024-03", 12, 2), ("b", "2024-01", 4, 1),
+    ]
+    changes = reports.monthly_changes_per_clinic(counts)
+    assert _rows(changes, "clinic_id", "month", "prev_month", "appointments", "prev_appointments", "change") == [("a", "2024-03", "2024-01", 12, 4, 8)]
+    assert sorted(_rows(reports.busiest_clinic_per_month(counts), "month", "clinic_id", "avg_per_day")) == [("2024-01", "a", 4.0), ("2024-03", "a", 6.0)]
+
+
 # Every job whose result a SQL statement gives over the same tables.
 STATEMENTS = [
     (jobs.ignored_landing_files, files.IGNORED_LANDING_FILES_SQL),

@@ -156,3 +156,8 @@ def timestamp_shape(c: Column | str) -> Column:
 def weekday_name(d: Column | str) -> Column:
     """Full English weekday name (Monday .. Sunday) of a date."""
     return F.date_format(F.col(d) if isinstance(d, str) else d, "EEEE")
+
+
+def calendar_month(date: str) -> Column:
+    """The month of a date column as ``yyyy-MM``."""
+    return F.date_format(F.col(date), "yyyy-MM")

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitflow.functions.timestamps import weekday_name
+from visitflow.functions.timestamps import calendar_month, weekday_name
 from visitflow.session import numbered
 
 _COUNT = "appointment_count"
@@ -249,13 +249,9 @@ SELECT clinic_id, weekday_name, avg_appointments FROM (
 """
 
 
-def _month(c: str = "appointment_date") -> F.Column:
-    return F.date_format(F.col(c), "yyyy-MM")
-
-
 def busiest_clinic_per_month(counts: DataFrame) -> DataFrame:
     """Per calendar month, the clinic with the highest average per observed day."""
-    per = counts.groupBy(_month().alias("month"), "clinic_id").agg(F.avg(_COUNT).alias("avg_per_day"))
+    per = counts.groupBy(calendar_month("appointment_date").alias("month"), "clinic_id").agg(F.avg(_COUNT).alias("avg_per_day"))
     rn = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("avg_per_day"), F.asc("clinic_id")))
     return per.withColumn("_rn", rn).where(F.col("_rn") == 1).select("month", "clinic_id", "avg_per_day")
 
@@ -270,7 +266,7 @@ SELECT month, clinic_id, avg_per_day FROM (
 
 def monthly_clinic_counts(counts: DataFrame) -> DataFrame:
     """Monthly totals per clinic with the number of observed days."""
-    return counts.groupBy("clinic_id", _month().alias("month")).agg(
+    return counts.groupBy("clinic_id", calendar_month("appointment_date").alias("month")).agg(
         F.sum(_COUNT).cast("bigint").alias("appointments"), F.count(F.lit(1)).alias("days")
     )
 

@@ -30,6 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitflow.functions.timestamps import calendar_month
 from visitflow.operators import conflicts, files, quality
 from visitflow.plans import alerts as alert_ops
 from visitflow.plans.ledger import current_entries
@@ -94,6 +95,7 @@ def plan_ingest(
     materialize: Callable[[DataFrame, str], DataFrame] | None = None,
     merge: bool = False,
     unfinished: DataFrame | None = None,
+    stored_in: Callable[[list[str]], DataFrame] | None = None,
 ) -> IngestPlan:
     """Plan a run over ``manifest`` (one row per landing file, with ``header``) and its ``rows``.
 
@@ -106,7 +108,9 @@ def plan_ingest(
     the checkpoint folder.  With ``merge``, no file fails for keys that others
     hold: rows of one key share an id and add up.  ``unfinished`` names files
     that an earlier run never marked; those whose counts are all stored
-    already end ``Processed`` and add nothing.
+    already end ``Processed`` and add nothing.  ``stored_in`` reads the stored
+    counts of given months (``yyyy-MM``), so that keys are compared with those
+    months alone.
     """
     keep = materialize or staged
     as_of = as_date(as_of)
@@ -114,21 +118,25 @@ def plan_ingest(
     # Per-file clinic-day counts feed the conflict walk, the ids, the verdicts
     # and the write; they are far smaller than the rows, so keep them.
     counts = keep(counts, "counts")
+    same_months = stored_counts
+    if stored_in is not None:
+        months = counts.select(calendar_month("appointment_date").alias("month")).distinct().collect()
+        same_months = stored_in([r["month"] for r in months])
     marked = None
     if unfinished is not None:
-        marked = keep(conflicts.stored_whole(counts.join(unfinished, "filename", "left_semi"), stored_counts), "marked")
+        marked = keep(conflicts.stored_whole(counts.join(unfinished, "filename", "left_semi"), same_months), "marked")
         counts = counts.join(marked, "filename", "left_anti")
     if merge:
         decisions = counts.select("filename", F.lit(True).alias("accepted")).distinct()
     else:
-        decisions = keep(conflicts.resolve_run_conflicts(counts, stored_counts), "decisions")
+        decisions = keep(conflicts.resolve_run_conflicts(counts, same_months), "decisions")
 
     top = stored_counts.agg(F.max("id")).first()[0]
     first_id = (top or 0) + 1
     accepted = decisions.where(F.col("accepted")).select("filename")
     storable = counts.join(bounded_broadcast(accepted, known_rows=file_bound), "filename", "left_semi")
     if merge:
-        new_counts = conflicts.assign_shared_ids(storable, stored_counts, first_id)
+        new_counts = conflicts.assign_shared_ids(storable, same_months, first_id)
     else:
         new_counts = conflicts.assign_row_ids(storable, first_id)
     new_counts = keep(new_counts, "new_counts")
@@ -185,6 +193,7 @@ def run_ingest(
     as_of = as_date(as_of)
     run_id = run_id or new_run_id(as_of)
     store.ensure_tables()
+    store.snapshot_ledger()
     staging = f"{store.root}/staging/{run_id}-{uuid.uuid4().hex[:8]}"
 
     manifest = list_landing_folder(spark, landing_dir)
@@ -224,6 +233,7 @@ def run_ingest(
         materialize=lambda df, name: stage(df, f"{staging}/work/{name}"),
         merge=merge,
         unfinished=unfinished,
+        stored_in=store.visible_counts,
     )
     verdicts = stage(plan.verdicts, f"{staging}/verdicts")
     store.write_counts(plan.new_counts, run_id)

@@ -3,11 +3,15 @@
 Parquet has no transactions, unique keys or updates, so the store keeps the
 guarantees a relational store would give by how it writes:
 
-* ``daily_counts`` is partitioned by ``run_id``; a run writes its counts to
-  its own partition with dynamic overwrite, which is safe to repeat;
+* ``daily_counts`` is partitioned by calendar month and ``run_id``; a run writes
+  its counts to its own partitions with dynamic overwrite, which is safe to
+  repeat, and a check of new counts reads only the months that they fall in;
 * ``file_ledger`` is an append-only log; a file's current entry is its row
   with the highest ``seq``.  A run appends null-status rows for its files
-  before reading them, and appends their final statuses last, in one write;
+  before reading them, and appends their final statuses last, in one write.
+  Once the log has many small files, a snapshot takes over all its rows and the
+  next runs append to a new segment, so readers open the last snapshot and that
+  segment alone.  Older snapshots and segments stay until someone deletes them;
 * counts are visible only when their ``(filename, run_id)`` has a committed
   ``Processed`` entry, so a run that stops between writing counts and
   committing statuses leaves its counts invisible and its files null --
@@ -20,14 +24,19 @@ One writer at a time is assumed.
 from __future__ import annotations
 
 import time
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visitflow.functions.timestamps import calendar_month
 from visitflow.plans.ledger import current_entries
 
 ADOPTED_RUN = "adopted"
+#: Files that a segment of the ledger log may hold before a snapshot takes over.
+SEGMENT_FILES = 64
 
 COUNTS_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -35,6 +44,7 @@ COUNTS_SCHEMA = T.StructType([
     T.StructField("appointment_date", T.DateType()),
     T.StructField("appointment_count", T.LongType()),
     T.StructField("filename", T.StringType()),
+    T.StructField("month", T.StringType()),
     T.StructField("run_id", T.StringType()),
 ])
 LEDGER_SCHEMA = T.StructType([
@@ -91,12 +101,24 @@ class TableStore:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(p)
 
+    def _names(self, folder: str) -> list[str]:
+        """Names of the files and folders directly under ``folder``; none if it is absent."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
     def _read(self, table: str) -> DataFrame:
-        schema = _TABLES[table]
-        if not self._exists(table):
+        """All rows of a table, whether its files lie in month folders, in run folders or in none."""
+        schema, root = _TABLES[table], self.path(table)
+        layouts: dict[str, list[str]] = {}
+        for name in self._names(root):
+            if not name.startswith(("_", ".")) or "=" in name:
+                layouts.setdefault(name.rpartition("=")[0], []).append(f"{root}/{name}")
+        if not layouts:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema)
-        return reader.parquet(self.path(table))
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reduce(DataFrame.unionByName, [reader.parquet(*paths) for paths in layouts.values()])
 
     # -- creation -------------------------------------------------------------
 
@@ -116,35 +138,47 @@ class TableStore:
             if not self._exists(table):
                 empty = self.spark.createDataFrame([], schema)
                 writer = empty.write.mode("ignore")
-                if "run_id" in schema.fieldNames() and table != "file_ledger":
-                    writer = writer.partitionBy("run_id")
+                if table != "file_ledger":
+                    writer = writer.partitionBy(*[c for c in ("month", "run_id") if c in schema.fieldNames()])
                 writer.parquet(self.path(table))
 
     def adopt(self, counts: DataFrame | None = None, ledger: DataFrame | None = None) -> None:
         """Take over counts and ledger rows kept elsewhere (they become visible as they are)."""
         if counts is not None:
-            (
-                counts.select("id", "clinic_id", "appointment_date", "appointment_count")
-                .withColumn("filename", F.lit(None).cast("string"))
-                .withColumn("run_id", F.lit(ADOPTED_RUN))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("run_id")
-                .parquet(self.path("daily_counts"))
-            )
+            self.write_counts(counts.withColumn("filename", F.lit(None).cast("string")), ADOPTED_RUN)
         if ledger is not None:
             (
                 ledger.select("filename", "processed_date", "status")
                 .withColumn("run_id", F.lit(ADOPTED_RUN))
                 .withColumn("seq", F.lit(0).cast("long"))
                 .write.mode("append")
-                .parquet(self.path("file_ledger"))
+                .parquet(self._ledger_parts()[-1])
             )
 
     # -- reads ----------------------------------------------------------------
 
+    def _ledger_parts(self) -> list[str]:
+        """The last whole snapshot of the ledger log, if any, and the segment that runs append to."""
+        snapshots = self.path("file_ledger_snapshots")
+        for name in sorted(self._names(snapshots), reverse=True):
+            if "_SUCCESS" in self._names(f"{snapshots}/{name}"):
+                return [f"{snapshots}/{name}", f"{self.path('file_ledger_segments')}/{name}"]
+        return [self.path("file_ledger")]
+
     def ledger_log(self) -> DataFrame:
-        return self._read("file_ledger")
+        parts = [p for p in self._ledger_parts() if self._names(p)]
+        if not parts:
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*parts)
+
+    def snapshot_ledger(self) -> None:
+        """Write a snapshot of the ledger log if its current segment has many files.
+
+        A snapshot counts once it is whole; one that was stopped is never read.
+        """
+        if len(self._names(self._ledger_parts()[-1])) > SEGMENT_FILES:
+            name = f"{next_seq():020d}-{uuid.uuid4().hex[:8]}"
+            self.ledger_log().hint("rebalance").write.parquet(f"{self.path('file_ledger_snapshots')}/{name}")
 
     def ledger_entries(self) -> DataFrame:
         """One row per filename with its current ``processed_date``, ``status`` and ``run_id``."""
@@ -157,9 +191,14 @@ class TableStore:
     def counts_log(self) -> DataFrame:
         return self._read("daily_counts")
 
-    def visible_counts(self) -> DataFrame:
-        """Counts of adopted rows and of files whose ``Processed`` status is committed."""
+    def visible_counts(self, months: list[str] | None = None) -> DataFrame:
+        """Counts of adopted rows and of files whose ``Processed`` status is committed.
+
+        With ``months`` (``yyyy-MM``), only their folders are read, and files that lie in no month's folder.
+        """
         counts = self.counts_log()
+        if months is not None:
+            counts = counts.where(F.col("month").isin(months) | F.col("month").isNull())
         committed = (
             self.ledger_entries()
             .where(F.col("status") == "Processed")
@@ -227,17 +266,26 @@ class TableStore:
             .withColumn("seq", F.lit(next_seq()))
             .coalesce(1)
             .write.mode("append")
-            .parquet(self.path("file_ledger"))
+            .parquet(self._ledger_parts()[-1])
         )
 
     def write_counts(self, counts: DataFrame, run_id: str) -> None:
-        """Write a run's counts to its own partition (repeatable; invisible until committed)."""
+        """Write a run's counts to its own partitions (repeatable; invisible until committed).
+
+        An earlier attempt may have written months that this one lacks. A row
+        without a file, which no reader shows, replaces what it left there.
+        """
+        rows = counts.select("id", "clinic_id", "appointment_date", "appointment_count", "filename")
+        rows = rows.withColumn("month", calendar_month("appointment_date")).withColumn("run_id", F.lit(run_id))
+        before = self.counts_log().where(F.col("run_id") == run_id).select("month").distinct().collect()
+        if before and run_id != ADOPTED_RUN:
+            left = self.spark.createDataFrame([(r["month"], run_id) for r in before], "month string, run_id string")
+            rows = rows.unionByName(left, allowMissingColumns=True)
         (
-            counts.select("id", "clinic_id", "appointment_date", "appointment_count", "filename")
-            .withColumn("run_id", F.lit(run_id))
+            rows.hint("rebalance", F.col("month"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
+            .partitionBy("month", "run_id")
             .parquet(self.path("daily_counts"))
         )
 
@@ -280,7 +328,7 @@ class TableStore:
             .select("filename", "processed_date", "status", "run_id", "seq")
             .coalesce(1)
             .write.mode("append")
-            .parquet(self.path("file_ledger"))
+            .parquet(self._ledger_parts()[-1])
         )
 
 
