@@ -5,7 +5,9 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from visitflow.operators import reports
 from visitflow.plans import store as store_module
 from visitflow.plans.ingest import run_ingest
 from visitflow.plans.store import TableStore
@@ -31,6 +33,14 @@ def _shown(counts):
     return sorted((r["id"], r["appointment_count"]) for r in counts.collect())
 
 
+def _totals_hold(store):
+    counts, days = store.visible_counts(), store.day_totals()
+    sums = counts.groupBy("appointment_date").agg(F.sum("appointment_count"))
+    assert sorted(map(repr, map(tuple, days.collect()))) == sorted(map(repr, map(tuple, sums.collect())))
+    for report in (reports.top_spikes_overall, reports.busiest_weekday):
+        assert report(days).collect() == report(counts).collect()
+
+
 def test_only_the_named_months_are_read(spark, store, capsys):
     store.adopt(_counts(spark, (1, dt.date(2024, 1, 31), 4, None), (2, None, 9, None)))
     store.write_counts(_counts(spark, (3, dt.date(2024, 1, 1), 5, "a.csv"), (4, dt.date(2024, 3, 1), 6, "a.csv")), "r1")
@@ -41,6 +51,7 @@ def test_only_the_named_months_are_read(spark, store, capsys):
     assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ = 2024-01", capsys.readouterr().out)
     assert _shown(store.visible_counts()) == [(1, 4), (2, 9), (3, 5), (4, 6)]
     assert _shown(store.visible_counts([])) == [(2, 9)]
+    _totals_hold(store)
 
 
 def test_a_repeated_write_replaces_every_month_of_its_run(spark, store):
@@ -48,6 +59,16 @@ def test_a_repeated_write_replaces_every_month_of_its_run(spark, store):
     store.write_counts(_counts(spark, (1, dt.date(2024, 2, 1), 7, "a.csv")), "r1")
     _commit(spark, store, "r1", "a.csv")
     assert _shown(store.visible_counts()) == [(1, 7)]
+    _totals_hold(store)
+
+
+def test_adopting_again_replaces_all_adopted_counts(spark, store):
+    store.adopt(_counts(spark, (1, dt.date(2024, 1, 1), 5, None), (2, dt.date(2024, 2, 1), 6, None)))
+    store.adopt(_counts(spark, (3, dt.date(2024, 2, 2), 7, None)))
+    assert _shown(store.visible_counts()) == [(3, 7)]
+    _totals_hold(store)
+    store.adopt(_counts(spark))
+    assert _shown(store.visible_counts()) == [] and store.day_totals().count() == 0
 
 
 def test_counts_without_folders_or_in_run_folders_stay(spark, scratch, store):
@@ -64,6 +85,7 @@ def test_counts_without_folders_or_in_run_folders_stay(spark, scratch, store):
     found = {r["filename"]: r["status"] for r in run_ingest(spark, folder, store, DAY).collect()}
     assert found == {"c.csv": "Failed", "d.csv": "Processed"}
     assert _shown(store.visible_counts()) == [(1, 2), (2, 3), (3, 1)]
+    _totals_hold(store)
 
 
 def test_snapshots_take_over_the_ledger_log(spark, store, monkeypatch):

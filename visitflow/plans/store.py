@@ -6,6 +6,8 @@ guarantees a relational store would give by how it writes:
 * ``daily_counts`` is partitioned by calendar month and ``run_id``; a run writes
   its counts to its own partitions with dynamic overwrite, which is safe to
   repeat, and a check of new counts reads only the months that they fall in;
+* ``day_totals`` holds the sums of each run per file and date, written with its
+  counts, so reports by date or weekday needn't read the counts of all clinics;
 * ``file_ledger`` is an append-only log; a file's current entry is its row
   with the highest ``seq``.  A run appends null-status rows for its files
   before reading them, and appends their final statuses last, in one write.
@@ -37,6 +39,8 @@ from visitflow.plans.ledger import current_entries
 ADOPTED_RUN = "adopted"
 #: Files that a segment of the ledger log may hold before a snapshot takes over.
 SEGMENT_FILES = 64
+#: File name of rows that only replace what an earlier attempt left in a partition.
+REPLACED = ""
 
 COUNTS_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -47,6 +51,12 @@ COUNTS_SCHEMA = T.StructType([
     T.StructField("month", T.StringType()),
     T.StructField("run_id", T.StringType()),
 ])
+DAY_TOTALS_SCHEMA = T.StructType([
+    T.StructField("appointment_date", T.DateType()),
+    T.StructField("appointment_count", T.LongType()),
+    T.StructField("filename", T.StringType()),
+    T.StructField("run_id", T.StringType()),
+])
 LEDGER_SCHEMA = T.StructType([
     T.StructField("filename", T.StringType()),
     T.StructField("processed_date", T.DateType()),
@@ -74,6 +84,7 @@ REJECTED_SCHEMA = T.StructType([
 
 _TABLES = {
     "daily_counts": COUNTS_SCHEMA,
+    "day_totals": DAY_TOTALS_SCHEMA,
     "file_ledger": LEDGER_SCHEMA,
     "alerts": ALERTS_SCHEMA,
     "rejected_rows": REJECTED_SCHEMA,
@@ -199,6 +210,20 @@ class TableStore:
         counts = self.counts_log()
         if months is not None:
             counts = counts.where(F.col("month").isin(months) | F.col("month").isNull())
+        return self._visible(counts).select("id", "clinic_id", "appointment_date", "appointment_count")
+
+    def day_totals(self) -> DataFrame:
+        """The sum of all visible counts per date, as ``(appointment_date, appointment_count)``.
+
+        Reports that add up all clinics of a date give the same for these rows as for the counts.
+        """
+        stored = self._visible(self._read("day_totals")).select("appointment_date", "appointment_count")
+        # Counts that lie in no month's folder have no stored totals.
+        others = self.visible_counts([]).select("appointment_date", "appointment_count")
+        return stored.unionByName(others).groupBy("appointment_date").agg(F.sum("appointment_count").alias("appointment_count"))
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        """Rows that were adopted, and those of files whose ``Processed`` status is committed."""
         committed = (
             self.ledger_entries()
             .where(F.col("status") == "Processed")
@@ -206,9 +231,9 @@ class TableStore:
         )
         # rows of a table that was there before have no run
         taken_over = F.coalesce("run_id", F.lit(ADOPTED_RUN)) == ADOPTED_RUN
-        adopted = counts.where(taken_over)
-        ingested = counts.where(~taken_over).join(committed, ["filename", "run_id"], "left_semi")
-        return adopted.unionByName(ingested).select("id", "clinic_id", "appointment_date", "appointment_count")
+        adopted = rows.where(taken_over & ~F.col("filename").eqNullSafe(REPLACED))
+        ingested = rows.where(~taken_over).join(committed, ["filename", "run_id"], "left_semi")
+        return adopted.unionByName(ingested)
 
     def _of_finished_files(self, rows: DataFrame, file: str) -> DataFrame:
         """Rows that name no file or no run, and those of files whose run committed a status.
@@ -273,13 +298,13 @@ class TableStore:
         """Write a run's counts to its own partitions (repeatable; invisible until committed).
 
         An earlier attempt may have written months that this one lacks. A row
-        without a file, which no reader shows, replaces what it left there.
+        of no file, which no reader shows, replaces what it left there.
         """
         rows = counts.select("id", "clinic_id", "appointment_date", "appointment_count", "filename")
         rows = rows.withColumn("month", calendar_month("appointment_date")).withColumn("run_id", F.lit(run_id))
         before = self.counts_log().where(F.col("run_id") == run_id).select("month").distinct().collect()
-        if before and run_id != ADOPTED_RUN:
-            left = self.spark.createDataFrame([(r["month"], run_id) for r in before], "month string, run_id string")
+        if before:
+            left = self.spark.createDataFrame([(r["month"], run_id, REPLACED) for r in before], "month string, run_id string, filename string")
             rows = rows.unionByName(left, allowMissingColumns=True)
         (
             rows.hint("rebalance", F.col("month"))
@@ -288,6 +313,16 @@ class TableStore:
             .partitionBy("month", "run_id")
             .parquet(self.path("daily_counts"))
         )
+        dated = counts.where(F.col("appointment_date").isNotNull())
+        days = dated.groupBy("filename", "appointment_date").agg(F.sum("appointment_count").alias("appointment_count"))
+        (
+            days.unionByName(self.spark.createDataFrame([(REPLACED,)], "filename string"), allowMissingColumns=True)
+            .withColumn("run_id", F.lit(run_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_id")
+            .parquet(self.path("day_totals"))
+        )
 
     def write_rejected(self, rows: DataFrame, run_id: str) -> None:
         (
