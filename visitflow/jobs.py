@@ -16,13 +16,15 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitflow.operators import approx, files, profiles, quality, reports
-from visitflow.session import staged
+from visitflow.operators import approx, bookings, files, profiles, quality, reports
+from visitflow.session import scratch_dir, staged
 from visitflow.sources.tables import (
     read_booking_rows,
     read_daily_counts,
     read_file_ledger,
     read_landing_files,
+    read_resent_files,
+    read_resent_rows,
 )
 
 AsOf = _dt.date | str | None
@@ -116,6 +118,34 @@ def top_spikes_from_raw(spark: SparkSession, tables_dir: str, as_of: AsOf = None
     return reports.top_spikes_per_clinic(counts)
 
 
+# -- single bookings ----------------------------------------------------------
+
+def current_bookings(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Store the bookings of all files, then of those sent again, and return each booking in its latest state."""
+    from visitflow.plans.bookings import BookingTable
+
+    table = BookingTable(spark, scratch_dir(spark, "bookings"))
+    table.add(read_landing_files(spark, tables_dir), read_booking_rows(spark, tables_dir), as_of)
+    table.add(read_resent_files(spark, tables_dir), read_resent_rows(spark, tables_dir), as_of)
+    return table.current()
+
+
+def new_and_returning_patients(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Whether a clinic's growth comes from new patients, month by month."""
+    return bookings.new_and_returning_patients(current_bookings(spark, tables_dir, as_of))
+
+
+def resent_file_changes(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """What files that were sent again change against their first version, booking by booking."""
+    first, again = read_landing_files(spark, tables_dir), read_resent_files(spark, tables_dir)
+    old, new = first.join(again, "path", "left_semi"), again.join(first, "path", "left_semi")
+    old_rows = read_booking_rows(spark, tables_dir).join(again, "path", "left_semi")
+    return bookings.version_changes(
+        quality.assess(old, quality.staged_rows(old_rows, as_of)),
+        quality.assess(new, quality.staged_rows(read_resent_rows(spark, tables_dir), as_of)),
+    )
+
+
 # -- raw cell profiles --------------------------------------------------------
 
 def null_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

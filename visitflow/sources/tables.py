@@ -4,7 +4,8 @@
 modified_at, header); ``booking_rows`` one row per data line, with cells bound
 to the header by name (path, row_pos, appointment_id, clinic_id, patient_id,
 created_at, channel, notes, n_fields).  ``file_ledger`` and ``daily_counts``
-are the stored state.  Readers select only the columns the jobs use so the
+are the stored state.  ``resent_files`` and ``resent_rows`` describe files that
+arrived again later.  Readers select only the columns the jobs use so the
 parquet scan prunes the rest (``notes`` can hold many kilobytes per row).
 """
 
@@ -31,6 +32,15 @@ def read_booking_rows(spark: SparkSession, tables_dir: str, *extra: str) -> Data
     return spread(read_table(spark, tables_dir, "booking_rows").select(*ROW_COLUMNS, *extra))
 
 
+def read_resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that sources sent again, as in :func:`read_landing_files`."""
+    return read_table(spark, tables_dir, "resent_files").select(*MANIFEST_COLUMNS)
+
+
+def read_resent_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "resent_rows").select(*ROW_COLUMNS))
+
+
 def read_file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "file_ledger").select("filename", "processed_date", "status")
 
