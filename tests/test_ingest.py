@@ -289,3 +289,41 @@ def test_retry_reads_repaired_files_and_reports_runs(spark, scratch):
     assert sorted(map(tuple, store.visible_counts().collect())) == counts
     assert [r for r in store.run_report().collect() if r["run_id"] == "first"] == first
     assert [tuple(r) for r in store.rejected_rows_by_run().collect()] == quarantine
+
+
+def test_files_sent_again_replace_their_counts(spark, scratch):
+    folder, again = os.path.join(scratch, "first"), os.path.join(scratch, "again")
+    _write(folder, "a.csv", _lines("1,pier,1,2024-03-01", "2,pier,2,2024-03-01", "3,pier,3,2024-03-02"))
+    _write(folder, "b.csv", _lines("4,dock,1,2024-03-01"))
+    _write(folder, "c.csv", _lines("5,mole,1,someday"))
+    _write(folder, "d.csv", _lines("6,quay,1,2024-03-01"))
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    store.adopt(
+        spark.createDataFrame([(1, "kept", AS_OF, 9)], "id long, clinic_id string, appointment_date date, appointment_count long"),
+        spark.createDataFrame([("elsewhere.csv", AS_OF, "Processed")], "filename string, processed_date date, status string"),
+    )
+    run_ingest(spark, folder, store, AS_OF)
+
+    def counts():
+        return sorted((r["id"], r["clinic_id"], r["appointment_date"].day, r["appointment_count"]) for r in store.visible_counts().collect())
+
+    assert counts() == [(1, "kept", 30, 9), (2, "pier", 1, 2), (3, "pier", 2, 1), (4, "dock", 1, 1), (5, "quay", 1, 1)]
+
+    # a loses a booking, b turns unreadable, c is repaired, d now claims a day that the new a claims before it.
+    _write(again, "a.csv", _lines("1,pier,1,2024-03-01", "3,pier,3,2024-03-02"))
+    _write(again, "b.csv", _lines("4,dock,1,never"))
+    _write(again, "c.csv", _lines("5,dock,1,2024-03-01"))
+    _write(again, "d.csv", _lines("6,pier,1,2024-03-01"))
+    _write(again, "elsewhere.csv", _lines("7,buoy,1,2024-03-01"))
+    for name in os.listdir(again):
+        os.utime(os.path.join(again, name), (2_000_000_000, 2_000_000_000))
+    names = spark.createDataFrame([(n,) for n in os.listdir(again)], "filename string")
+    found = {r["filename"]: r["status"] for r in run_ingest(spark, again, store, AS_OF, resent=names).collect()}
+    assert found == {"a.csv": "Processed", "b.csv": "Failed", "c.csv": "Processed", "d.csv": "Failed"}
+    replaced = [(1, "kept", 30, 9), (6, "pier", 1, 1), (7, "pier", 2, 1), (8, "dock", 1, 1)]
+    assert counts() == replaced
+
+    assert run_ingest(spark, again, store, AS_OF, resent=names).count() == 0
+    assert counts() == replaced
+    assert {r["filename"]: r["status"] for r in store.ledger().collect()} == found | {"elsewhere.csv": "Processed"}
+    assert store.alerts().where("file = 'd.csv'").count() == 1

@@ -107,3 +107,34 @@ def test_a_stopped_snapshot_is_not_read(spark, store):
     os.makedirs(stopped + "/_temporary")
     _commit(spark, store, "r2", "b.csv")
     assert sorted(r["filename"] for r in store.ledger().collect()) == ["a.csv", "b.csv"]
+
+
+def test_compaction_changes_nothing_for_readers(spark, scratch, store):
+    store.adopt(_counts(spark, (1, dt.date(2024, 1, 1), 5, None), (2, dt.date(2024, 1, 1), 5, None), (3, None, 9, None)), spark.createDataFrame([("old.csv", DAY, None)], "filename string, processed_date date, status string"))
+    folder = f"{scratch}/exports"  # made up for this test: one file per run, one of them without bookings
+    os.makedirs(folder)
+    for n in range(1, 5):
+        with open(f"{folder}/{n}.csv", "w") as f:
+            f.write("appointment_id,clinic_id,patient_id,created_at\n" + f"1,pier,1,2024-01-{n + 1:02d}\n" * (n > 1))
+        run_ingest(spark, folder, store, DAY)
+    store.write_counts(_counts(spark, (50, dt.date(2024, 1, 9), 5, "stopped.csv")), "stopped")
+
+    def shown():
+        tables = store.visible_counts(), store.ledger(), store.alerts(), store.run_report(), store.day_totals(), store.rejected_rows()
+        return [sorted(map(repr, t.collect())) for t in tables]
+
+    before = shown()
+    sizes = {r["table_name"]: tuple(r)[1:] for r in store.compact().collect()}
+    assert shown() == before
+    assert {t: s[0] for t, s in sizes.items()} == {"daily_counts": 6, "file_ledger": 5, "alerts": 1}
+    assert sizes["daily_counts"][1:] == (6, 2) and sizes["file_ledger"][2] == 1
+    assert [tuple(r)[2:] for r in store.compact().collect()] == [(s[2], s[2]) for s in sizes.values()]
+
+    # The stopped run is repeated, a new one follows, and other counts are taken over.
+    store.write_counts(_counts(spark, (7, dt.date(2024, 1, 9), 5, "stopped.csv")), "stopped")
+    _commit(spark, store, "stopped", "stopped.csv")
+    assert store.visible_counts().count() == 7
+    _totals_hold(store)
+    store.adopt(_counts(spark, (1, dt.date(2024, 3, 1), 8, None)))
+    assert _shown(store.visible_counts()) == [(1, 8), (4, 1), (5, 1), (6, 1), (7, 5)]
+    _totals_hold(store)

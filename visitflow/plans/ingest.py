@@ -34,7 +34,7 @@ from visitflow.functions.timestamps import calendar_month
 from visitflow.operators import conflicts, files, quality
 from visitflow.plans import alerts as alert_ops
 from visitflow.plans.ledger import current_entries
-from visitflow.plans.store import TableStore
+from visitflow.plans.store import ADOPTED_RUN, TableStore
 from visitflow.session import as_date, bounded_broadcast, staged
 from visitflow.sources.landing import (
     is_hidden,
@@ -96,6 +96,7 @@ def plan_ingest(
     merge: bool = False,
     unfinished: DataFrame | None = None,
     stored_in: Callable[[list[str]], DataFrame] | None = None,
+    last_id: int | None = None,
 ) -> IngestPlan:
     """Plan a run over ``manifest`` (one row per landing file, with ``header``) and its ``rows``.
 
@@ -110,7 +111,7 @@ def plan_ingest(
     that an earlier run never marked; those whose counts are all stored
     already end ``Processed`` and add nothing.  ``stored_in`` reads the stored
     counts of given months (``yyyy-MM``), so that keys are compared with those
-    months alone.
+    months alone.  New ids follow ``last_id``, or the largest stored one.
     """
     keep = materialize or staged
     as_of = as_date(as_of)
@@ -131,8 +132,9 @@ def plan_ingest(
     else:
         decisions = keep(conflicts.resolve_run_conflicts(counts, same_months), "decisions")
 
-    top = stored_counts.agg(F.max("id")).first()[0]
-    first_id = (top or 0) + 1
+    if last_id is None:
+        last_id = stored_counts.agg(F.max("id")).first()[0] or 0
+    first_id = last_id + 1
     accepted = decisions.where(F.col("accepted")).select("filename")
     storable = counts.join(bounded_broadcast(accepted, known_rows=file_bound), "filename", "left_semi")
     if merge:
@@ -150,7 +152,7 @@ def plan_ingest(
         F.col("filename"),
     )
     verdicts = (
-        assessment.files.select("filename", "status", "message")
+        assessment.files.select("filename", "status", "message", "modified_at")
         .join(decisions, "filename", "left")
         .join(written, "filename", "left")
         .select(
@@ -163,6 +165,7 @@ def plan_ingest(
             .when(F.col("accepted"), F.lit(None).cast("string"))
             .otherwise(conflict_msg)
             .alias("message"),
+            "modified_at",
         )
     )
     return IngestPlan(candidates, assessment, counts, decisions, new_counts, verdicts)
@@ -178,6 +181,7 @@ def run_ingest(
     only: list[str] | None = None,
     merge: bool = False,
     retry: bool = False,
+    resent: DataFrame | None = None,
 ) -> DataFrame:
     """Ingest the new CSV files of ``landing_dir`` into ``store``; returns the run's verdicts.
 
@@ -189,6 +193,13 @@ def run_ingest(
     that arrive in several files instead of failing those files; read them
     with ``store.merged_counts()``.  ``retry`` reads, instead of new files,
     those that earlier runs left failed, empty or unfinished.
+
+    ``resent`` names files (``filename``) that were sent again under an old name, and
+    limits the run to them.  What their first versions stored is withdrawn, and
+    the new versions are judged like new files, against the remaining counts.  Readers
+    see both as one change; a run that stops before it changes nothing.  Left
+    as they are: versions that a run has read already, and files whose counts
+    were taken over from elsewhere, since nothing tells which rows are theirs.
     """
     as_of = as_date(as_of)
     run_id = run_id or new_run_id(as_of)
@@ -210,14 +221,22 @@ def run_ingest(
         manifest = manifest.join(ledger.where(again).select("filename"), "filename", "left_semi")
         unfinished = stage(ledger.where(again & F.col("status").isNull()).select("filename"), f"{staging}/work/unfinished")
         ledger = ledger.where(~again)
+    if resent is not None:
+        manifest = manifest.join(resent, "filename", "left_semi")
+        versions = manifest.where(files.is_root_csv()).select("filename", F.col("modified_at").alias("found_at"))
+        taken_over = (F.col("status") == "Processed") & (F.col("run_id") == ADOPTED_RUN)
+        ledger = ledger.join(versions, "filename").where(taken_over | (F.col("modified_at") == F.col("found_at")))
     candidates = files.find_new_files(manifest, ledger).select("filename", "size_bytes").collect()
     if not candidates:
-        if not retry and only is None:  # a stream's batch may hold files that no run reads
+        if not retry and only is None and resent is None:  # a stream's batch may hold files that no run reads
             store.write_alerts(alert_ops.no_new_files_alert(spark.createDataFrame([], "filename string")), run_id)
         return spark.createDataFrame([], "filename string, status string, counts_written bigint, message string")
 
     names = [r["filename"] for r in candidates]
-    store.register(spark.createDataFrame([(n,) for n in names], "filename string"), as_of, run_id)
+    named = spark.createDataFrame([(n,) for n in names], "filename string")
+    if resent is None:  # files sent again keep their status, and so their counts, until the run commits
+        store.register(named, as_of, run_id)
+    withdrawn = named if resent is not None else None
 
     readable = [r["filename"] for r in candidates if r["size_bytes"] > 0 and not is_hidden(r["filename"])]
     scan = scan_landing(spark, landing_dir, readable, lambda df, name: stage(df, f"{staging}/work/{name}"))
@@ -228,12 +247,13 @@ def run_ingest(
     manifest = manifest.join(scan.headers.select("filename", "header", "header_names"), "filename", "left")
 
     plan = plan_ingest(
-        manifest, tagged, ledger.select("filename", "processed_date", "status"), store.visible_counts(), as_of,
+        manifest, tagged, ledger.select("filename", "processed_date", "status"), store.visible_counts(without=withdrawn), as_of,
         file_bound=len(names),
         materialize=lambda df, name: stage(df, f"{staging}/work/{name}"),
         merge=merge,
         unfinished=unfinished,
-        stored_in=store.visible_counts,
+        stored_in=lambda months: store.visible_counts(months, withdrawn),
+        last_id=store.last_id(),
     )
     verdicts = stage(plan.verdicts, f"{staging}/verdicts")
     store.write_counts(plan.new_counts, run_id)

@@ -1,7 +1,7 @@
 """The file ledger: which landing files earlier runs registered, and how each ended.
 
 The store keeps the ledger as an append-only log of ``(filename,
-processed_date, status, run_id, seq)`` rows; a file's current entry is its row
+processed_date, status, run_id, seq, modified_at)`` rows; a file's current entry is its row
 with the highest ``seq``.  Registering a file appends a row with a null status
 before the file is read; the final status is appended last, in one write,
 after the counts.  A name in the ledger is never read again, whatever its
@@ -21,9 +21,9 @@ def current_entries(log: DataFrame) -> DataFrame:
     if "seq" not in log.columns:
         return log.select(*LEDGER_COLUMNS)
     latest = log.groupBy("filename").agg(
-        F.max_by(F.struct("processed_date", "status", "run_id"), F.coalesce("seq", F.lit(-1))).alias("e")
+        F.max_by(F.struct("processed_date", "status", "run_id", "modified_at"), F.coalesce("seq", F.lit(-1))).alias("e")
     )
-    return latest.select("filename", "e.processed_date", "e.status", "e.run_id")
+    return latest.select("filename", "e.*")
 
 
 def status_summary(ledger: DataFrame) -> DataFrame:

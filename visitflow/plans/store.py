@@ -11,14 +11,18 @@ guarantees a relational store would give by how it writes:
 * ``file_ledger`` is an append-only log; a file's current entry is its row
   with the highest ``seq``.  A run appends null-status rows for its files
   before reading them, and appends their final statuses last, in one write.
-  Once the log has many small files, a snapshot takes over all its rows and the
-  next runs append to a new segment, so readers open the last snapshot and that
-  segment alone.  Older snapshots and segments stay until someone deletes them;
+  Once the log has many small files, a snapshot takes over all its rows;
 * counts are visible only when their ``(filename, run_id)`` has a committed
   ``Processed`` entry, so a run that stops between writing counts and
   committing statuses leaves its counts invisible and its files null --
   never retried, never half-stored;
-* rows adopted from an existing store (``adopt``) are visible as they are.
+* a file that is sent again keeps its counts until the statuses of the run that reads
+  it again are committed; that one write withdraws the old counts and shows the new ones;
+* rows adopted from an existing store (``adopt``) are visible as they are;
+* ``compact`` merges the small files that runs leave.  It writes a snapshot of a
+  table, which counts once it is whole, and the next runs write to a new segment.
+  Readers open the last snapshot and its segment alone.  Older ones stay until
+  someone deletes them.
 
 One writer at a time is assumed.
 """
@@ -63,6 +67,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("run_id", T.StringType()),
     T.StructField("seq", T.LongType()),
+    T.StructField("modified_at", T.TimestampType()),
 ])
 ALERTS_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
@@ -119,17 +124,31 @@ class TableStore:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
+    def _parts(self, table: str) -> list[str]:
+        """The last whole snapshot of a table, if any, and the segment that runs write to."""
+        snapshots = self.path(f"{table}_snapshots")
+        for name in sorted(self._names(snapshots), reverse=True):
+            if "_SUCCESS" in self._names(f"{snapshots}/{name}"):
+                return [f"{snapshots}/{name}", f"{self.path(f'{table}_segments')}/{name}"]
+        return [self.path(table)]
+
     def _read(self, table: str) -> DataFrame:
         """All rows of a table, whether its files lie in month folders, in run folders or in none."""
-        schema, root = _TABLES[table], self.path(table)
-        layouts: dict[str, list[str]] = {}
-        for name in self._names(root):
-            if not name.startswith(("_", ".")) or "=" in name:
-                layouts.setdefault(name.rpartition("=")[0], []).append(f"{root}/{name}")
-        if not layouts:
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema).option("basePath", root)
-        return reduce(DataFrame.unionByName, [reader.parquet(*paths) for paths in layouts.values()])
+        schema, found = _TABLES[table], []
+        for root in self._parts(table):
+            layouts: dict[str, list[str]] = {}
+            for name in self._names(root):
+                if not name.startswith(("_", ".")) or "=" in name:
+                    layouts.setdefault(name.rpartition("=")[0], []).append(f"{root}/{name}")
+            reader = self.spark.read.schema(schema).option("basePath", root)
+            found += [reader.parquet(*paths) for paths in layouts.values()]
+        return reduce(DataFrame.unionByName, found) if found else self.spark.createDataFrame([], schema)
+
+    def _snapshot(self, table: str, rows: DataFrame) -> None:
+        """Let `rows` take the place of all that a table holds."""
+        months = ["month"] if "month" in rows.columns else []
+        name = f"{next_seq():020d}-{uuid.uuid4().hex[:8]}"
+        rows.hint("rebalance", *months).write.partitionBy(*months).parquet(f"{self.path(f'{table}_snapshots')}/{name}")
 
     # -- creation -------------------------------------------------------------
 
@@ -163,21 +182,13 @@ class TableStore:
                 .withColumn("run_id", F.lit(ADOPTED_RUN))
                 .withColumn("seq", F.lit(0).cast("long"))
                 .write.mode("append")
-                .parquet(self._ledger_parts()[-1])
+                .parquet(self._parts("file_ledger")[-1])
             )
 
     # -- reads ----------------------------------------------------------------
 
-    def _ledger_parts(self) -> list[str]:
-        """The last whole snapshot of the ledger log, if any, and the segment that runs append to."""
-        snapshots = self.path("file_ledger_snapshots")
-        for name in sorted(self._names(snapshots), reverse=True):
-            if "_SUCCESS" in self._names(f"{snapshots}/{name}"):
-                return [f"{snapshots}/{name}", f"{self.path('file_ledger_segments')}/{name}"]
-        return [self.path("file_ledger")]
-
     def ledger_log(self) -> DataFrame:
-        parts = [p for p in self._ledger_parts() if self._names(p)]
+        parts = [p for p in self._parts("file_ledger") if self._names(p)]
         if not parts:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(*parts)
@@ -187,12 +198,38 @@ class TableStore:
 
         A snapshot counts once it is whole; one that was stopped is never read.
         """
-        if len(self._names(self._ledger_parts()[-1])) > SEGMENT_FILES:
-            name = f"{next_seq():020d}-{uuid.uuid4().hex[:8]}"
-            self.ledger_log().hint("rebalance").write.parquet(f"{self.path('file_ledger_snapshots')}/{name}")
+        if len(self._names(self._parts("file_ledger")[-1])) > SEGMENT_FILES:
+            self._snapshot("file_ledger", self.ledger_log())
+
+    def compact(self) -> DataFrame:
+        """Merge the small files of all tables; ``(table_name, rows, files_before, files_after)`` of the main ones.
+
+        ``rows`` is what readers see, which stays the same.  Rows of runs that never
+        committed are left behind, as no reader shows them and a repeated run writes them anew.
+        """
+        before = self._file_counts()
+        for table, file in (("daily_counts", "filename"), ("day_totals", "filename"), ("alerts", "file"), ("rejected_rows", "path")):
+            rows = self._read(table)
+            if self._has_pieces(table, rows):
+                self._snapshot(table, self._of_finished_files(rows, file))
+        if self._has_pieces("file_ledger", self.ledger_log()):
+            self._snapshot("file_ledger", self.ledger_log())
+        after = self._file_counts()
+        rows = {"daily_counts": self.visible_counts(), "file_ledger": self.ledger(), "alerts": self.alerts()}
+        found = [(table, shown.count(), before[table], after[table]) for table, shown in rows.items()]
+        return self.spark.createDataFrame(found, "table_name string, rows bigint, files_before bigint, files_after bigint")
+
+    def _has_pieces(self, table: str, rows: DataFrame) -> bool:
+        """Whether a table has several files, some of them newer than its last snapshot."""
+        return bool(self._names(self._parts(table)[-1])) and len(rows.inputFiles()) > 1
+
+    def _file_counts(self) -> dict[str, int]:
+        """The number of data files that a full read of each main table opens."""
+        tables = {"daily_counts": self.counts_log(), "file_ledger": self.ledger_log(), "alerts": self._read("alerts")}
+        return {table: len(rows.inputFiles()) for table, rows in tables.items()}
 
     def ledger_entries(self) -> DataFrame:
-        """One row per filename with its current ``processed_date``, ``status`` and ``run_id``."""
+        """One row per filename with its current date, status and run, and the version of the file that was read."""
         return current_entries(self.ledger_log())
 
     def ledger(self) -> DataFrame:
@@ -202,15 +239,23 @@ class TableStore:
     def counts_log(self) -> DataFrame:
         return self._read("daily_counts")
 
-    def visible_counts(self, months: list[str] | None = None) -> DataFrame:
+    def last_id(self) -> int:
+        """The largest id ever shown, withdrawn counts included; 0 if there is none."""
+        return self._of_finished_files(self.counts_log(), "filename").agg(F.max("id")).first()[0] or 0
+
+    def visible_counts(self, months: list[str] | None = None, without: DataFrame | None = None) -> DataFrame:
         """Counts of adopted rows and of files whose ``Processed`` status is committed.
 
         With ``months`` (``yyyy-MM``), only their folders are read, and files that lie in no month's folder.
+        ``without`` names files (``filename``) whose counts are left out.
         """
         counts = self.counts_log()
         if months is not None:
             counts = counts.where(F.col("month").isin(months) | F.col("month").isNull())
-        return self._visible(counts).select("id", "clinic_id", "appointment_date", "appointment_count")
+        shown = self._visible(counts)
+        if without is not None:
+            shown = shown.join(without, "filename", "left_anti")
+        return shown.select("id", "clinic_id", "appointment_date", "appointment_count")
 
     def day_totals(self) -> DataFrame:
         """The sum of all visible counts per date, as ``(appointment_date, appointment_count)``.
@@ -291,7 +336,7 @@ class TableStore:
             .withColumn("seq", F.lit(next_seq()))
             .coalesce(1)
             .write.mode("append")
-            .parquet(self._ledger_parts()[-1])
+            .parquet(self._parts("file_ledger")[-1])
         )
 
     def write_counts(self, counts: DataFrame, run_id: str) -> None:
@@ -306,22 +351,25 @@ class TableStore:
         if before:
             left = self.spark.createDataFrame([(r["month"], run_id, REPLACED) for r in before], "month string, run_id string, filename string")
             rows = rows.unionByName(left, allowMissingColumns=True)
-        (
-            rows.hint("rebalance", F.col("month"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "run_id")
-            .parquet(self.path("daily_counts"))
-        )
         dated = counts.where(F.col("appointment_date").isNotNull())
         days = dated.groupBy("filename", "appointment_date").agg(F.sum("appointment_count").alias("appointment_count"))
+        days = days.unionByName(self.spark.createDataFrame([(REPLACED,)], "filename string"), allowMissingColumns=True)
+        self._write_run("daily_counts", rows.hint("rebalance", F.col("month")), run_id)
+        self._write_run("day_totals", days.withColumn("run_id", F.lit(run_id)), run_id)
+
+    def _write_run(self, table: str, rows: DataFrame, run_id: str) -> None:
+        """Write a run's rows to its own partitions, in place of those of an earlier attempt."""
+        parts = self._parts(table)
+        if run_id == ADOPTED_RUN and len(parts) > 1:
+            # A snapshot may hold adopted rows, which partitions of a segment can't replace.
+            others = self._read(table).where(~F.col("run_id").eqNullSafe(ADOPTED_RUN))
+            self._snapshot(table, others.unionByName(rows))
+            return
         (
-            days.unionByName(self.spark.createDataFrame([(REPLACED,)], "filename string"), allowMissingColumns=True)
-            .withColumn("run_id", F.lit(run_id))
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(self.path("day_totals"))
+            .partitionBy(*[c for c in ("month", "run_id") if c in rows.columns])
+            .parquet(parts[-1])
         )
 
     def write_rejected(self, rows: DataFrame, run_id: str) -> None:
@@ -331,7 +379,7 @@ class TableStore:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")
-            .parquet(self.path("rejected_rows"))
+            .parquet(self._parts("rejected_rows")[-1])
         )
 
     def drop_work(self, path: str) -> None:
@@ -350,20 +398,24 @@ class TableStore:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")
-            .parquet(self.path("alerts"))
+            .parquet(self._parts("alerts")[-1])
         )
 
     def commit_statuses(self, verdicts: DataFrame, as_of, run_id: str) -> None:
-        """Append final statuses in one write; this is the commit point of a run."""
+        """Append final statuses in one write; this is the commit point of a run.
+
+        ``modified_at``, if `verdicts` has it, tells later which version of a file was read.
+        """
+        version = [c for c in verdicts.columns if c == "modified_at"]
         (
-            verdicts.select("filename", "status")
+            verdicts.select("filename", "status", *version)
             .withColumn("processed_date", F.lit(as_of).cast("date"))
             .withColumn("run_id", F.lit(run_id))
             .withColumn("seq", F.lit(next_seq()))
-            .select("filename", "processed_date", "status", "run_id", "seq")
+            .select("filename", "processed_date", "status", "run_id", "seq", *version)
             .coalesce(1)
             .write.mode("append")
-            .parquet(self._ledger_parts()[-1])
+            .parquet(self._parts("file_ledger")[-1])
         )
 
 
