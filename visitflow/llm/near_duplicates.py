@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     sets = staged(_sets(docs, buckets.select("id").distinct(), words), "shingles")
 
-    links = tested = labels = None
+    tested = labels = None
     for turn in range(MOST_ROUNDS):
         now = buckets.withColumn("component", F.col("id"))
         if labels is not None:
@@ -191,14 +191,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         new = staged(_confirmed(pairs, sets, percent), "links")
         if new.isEmpty():
             break
-        links = new if links is None else links.union(new)
-        labels = components(links)
+        labels = components(new, labels)
 
     unsettled = staged(_unsettled(buckets, labels), "unsettled")
     if not unsettled.isEmpty():
         new = staged(_confirmed(staged(_by_rare_shingles(unsettled, sets, percent), "candidates"), sets, percent), "links")
         if not new.isEmpty():
-            labels = components(new if links is None else links.union(new))
+            labels = components(new, labels)
     if labels is None:
         joined = members.withColumn("component_id", F.col("class_id"))
     else:
