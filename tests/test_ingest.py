@@ -10,7 +10,7 @@ from visitflow.operators import conflicts
 from visitflow.plans import alerts
 from visitflow.plans.ingest import run_ingest
 from visitflow.plans.store import TableStore
-from visitflow.sources.landing import bind_records, list_landing_folder, read_landing_rows, scan_records
+from visitflow.sources.landing import bind_records, list_landing_folder, read_landing_rows, scan_landing, scan_records
 
 AS_OF = dt.date(2024, 6, 30)
 H = "appointment_id,clinic_id,patient_id,created_at"
@@ -327,3 +327,20 @@ def test_files_sent_again_replace_their_counts(spark, scratch):
     assert counts() == replaced
     assert {r["filename"]: r["status"] for r in store.ledger().collect()} == found | {"elsewhere.csv": "Processed"}
     assert store.alerts().where("file = 'd.csv'").count() == 1
+
+
+def test_first_scan_has_the_required_columns_alone(spark, tmp_path):
+    names = ["appointment_id", "clinic_id", "patient_id", "created_at", *[f"extra{i}" for i in range(6)]]
+    for width in (4, 6, 7, 10):
+        (tmp_path / f"w{width}.csv").write_text(",".join(names[:width]) + "\n" + ",".join(str(i) for i in range(width)) + "\n1,2\n")
+    scans = []
+
+    def keep(df, name):
+        scans.append(name)
+        return df.localCheckpoint()
+
+    scan = scan_landing(spark, str(tmp_path), [f"w{w}.csv" for w in (4, 6, 7, 10)], keep)
+    assert [n for n in scans if n.startswith("records")] == ["records-4", "records-6", "records-12"]
+    assert {(r["filename"], r["header_width"]) for r in scan.headers.collect()} == {(f"w{w}.csv", w) for w in (4, 6, 7, 10)}
+    rows = sorted(tuple(r) for r in scan.rows.collect())
+    assert rows == sorted(r for w in (4, 6, 7, 10) for r in [(f"w{w}.csv", 1, "0", "1", "2", "3", w), (f"w{w}.csv", 2, "1", "2", None, None, 2)])
