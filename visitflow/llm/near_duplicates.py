@@ -107,13 +107,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
-def _unsettled(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """The documents (id, component) of buckets that hold several components and pairs no star compared."""
-    now = buckets.withColumn("component", F.col("id"))
+def _mixed(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The rows of buckets that hold several components and pairs the first stars didn't compare, with their component.
+
+    Components only grow, so all other buckets are settled for good.
+    """
+    now = buckets.filter(F.col("size") > STAR_SIZE).withColumn("component", F.col("id"))
     if labels is not None:
-        now = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
-    mixed = now.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("c0"), F.max("component").alias("c1"))
-    return now.join(mixed.filter(f"c0 < c1 AND size > {STAR_SIZE}"), "key", "left_semi").select("id", "component").distinct()
+        now = now.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component_id", "id")).drop("component_id")
+    mixed = now.groupBy("key").agg(F.min("component").alias("c0"), F.max("component").alias("c1")).filter("c0 < c1")
+    return now.join(mixed, "key", "left_semi")
 
 
 def _by_rare_shingles(chosen: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -163,8 +166,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     first = members.filter("doc_id = class_id").select("doc_id").distinct()
     keys = filled.join(first, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("key")
-    buckets = staged(keys.join(shared, "key", "left_semi"), "buckets")
+    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("size")).filter("low < high").select("key", "size")
+    buckets = staged(keys.join(shared, "key"), "buckets")
 
     sets = staged(_sets(docs, buckets.select("id").distinct(), words), "shingles")
 
@@ -172,7 +175,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     for turn in range(MOST_ROUNDS):
         now = buckets.withColumn("component", F.col("id"))
         if labels is not None:
-            now = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component_id", "id")).drop("component_id")
+            # The first stars compared all pairs of small buckets, and one component needs no more links.
+            now = staged(_mixed(buckets, labels), "mixed")
+            buckets = now.drop("component")
         place = F.struct((F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("order"), "component", "id", "n")
         ends = now.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.min("component").alias("c0"), F.max("component").alias("c1")).filter("c0 < c1")
         stars = now.join(ends, "key").select("id", "n", "component", F.explode(F.array("low", "high")).alias("end"))
@@ -193,7 +198,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             break
         labels = components(new, labels)
 
-    unsettled = staged(_unsettled(buckets, labels), "unsettled")
+    unsettled = staged(_mixed(buckets, labels).select("id", "component").distinct(), "unsettled")
     if not unsettled.isEmpty():
         new = staged(_confirmed(staged(_by_rare_shingles(unsettled, sets, percent), "candidates"), sets, percent), "links")
         if not new.isEmpty():
