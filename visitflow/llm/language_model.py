@@ -34,7 +34,7 @@ def _planes(values: np.ndarray) -> bytes:
     return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _values(planes: bytes) -> np.ndarray:
+def _values(planes: bytes | pa.Buffer) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
@@ -94,10 +94,20 @@ def _answer(questions: pa.Table) -> pa.Table:
 def _estimates(chunk: pa.Table, answers: pa.Table, column: str, tokens: int) -> tuple[np.ndarray, ...]:
     """Per token: document, count, share among all words, share after the word before, frequency group of that word."""
     owner, words, pairs = _tokens(chunk)
-    keys, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
-    order = np.argsort(answers["bucket"].to_numpy())
-    found = np.concatenate([_values(a) for a in answers[column].take(pa.array(order)).to_pylist()])[place].astype(float)
-    count, pair = found[: len(words)], found[len(words) :]
+    # Sorted in place and then searched: the places that np.unique returns take several times the memory.
+    keys = np.concatenate([words, pairs])
+    keys.sort()
+    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
+    found = np.empty(len(keys), np.int64)
+    at = 0
+    for row in np.argsort(answers["bucket"].to_numpy()):
+        values = _values(answers[column][int(row)].as_buffer())
+        found[at : at + len(values)] = values
+        at += len(values)
+    count = found[np.searchsorted(keys, words)].astype(float)
+    del words
+    pair = found[np.searchsorted(keys, pairs)].astype(float)
+    del pairs, keys, found
     ends = count[-1:]  # the last token is an end
     context = np.concatenate([ends, count[:-1]])
     group = np.where(context > 0, np.log2(np.maximum(context, 1)).astype(int) + 1, 0)
@@ -139,7 +149,10 @@ def _scored(chunk: pa.Table, answers: pa.Table, tokens: int, types: int, weights
     if not chunk.num_rows:
         return pa.table([pa.array([], k) for k in (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())], names=names)
     owner, count, word, pair, group = _estimates(chunk, answers, "counts", tokens)
-    chance = weights[group, 0] / (types + 1) + weights[group, 1] * word + weights[group, 2] * pair
+    word *= weights[group, 1]
+    pair *= weights[group, 2]
+    chance = weights[group, 0] / (types + 1) + word + pair
+    del word, pair, group
     add = lambda x: np.bincount(owner, x, chunk.num_rows)
     return pa.table([
         chunk["doc_id"], pa.array(chunk["part"].to_numpy() == TEST), pa.array(np.bincount(owner, minlength=chunk.num_rows)),
