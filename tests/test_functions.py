@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from visitflow.operators import quality
 from visitflow.functions import (
     canonical_appointment_id,
     normalize_clinic_id,
@@ -103,3 +104,13 @@ def test_weekday_name(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 1),), (dt.date(2024, 1, 7),)], "d date")
     assert [r[0] for r in df.select(weekday_name("d")).collect()] == ["Monday", "Sunday"]
     assert df.select(F.lit(1)).count() == 2
+
+
+def test_cleaning_leaves_room_for_the_step_before_it(spark):
+    """HotSpot never compiles a method above 8,000 bytes, and reading and cleaning rows share one."""
+    rows = spark.createDataFrame(
+        [("a.csv", 1, "7", "north", "1", "2024-03-04", 4)],
+        "path string, row_pos long, appointment_id string, clinic_id string, patient_id string, created_at string, n_fields int",
+    )
+    parts = quality.tag_rows(rows, "2025-01-01")._jdf.queryExecution().debug().codegenToSeq()
+    assert max(parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())) < 6500
