@@ -26,3 +26,17 @@ def test_estimates_need_little_memory_per_word():
     tracemalloc.stop()
     assert len(count) == n + 1 and count.min() >= 1
     assert peak < 100 * n, peak / n
+
+
+def test_copies_are_found_when_stars_stop_early(spark, monkeypatch):
+    # made-up texts: a long one of which each copy lacks a few more words, so distant copies aren't similar
+    words = [f"w{i}" for i in range(300)]
+    texts = [(i, " ".join(words[6 * i : 6 * i + 120])) for i in range(24)]
+    sets = {i: {tuple(t.split()[k : k + 4]) for k in range(117)} for i, t in texts}
+    assert 100 * len(sets[0] & sets[1]) >= 80 * len(sets[0] | sets[1]) and not sets[0] & sets[23]
+    rounds, stage = [], near_duplicates.staged
+    monkeypatch.setattr(near_duplicates, "staged", lambda df, label: rounds.append(label) or stage(df, label))
+    monkeypatch.setattr(near_duplicates, "LEAST_YIELD", 1)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), words=4).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert rounds.count("mixed") == 0 and rounds.count("unsettled") == 1

@@ -25,6 +25,8 @@ BINS = 128
 BAND_ROWS = 4
 #: Rounds of stars from other ends. They only leave less to the exact search, which finds all that they miss.
 MOST_ROUNDS = 6
+#: Stars that link no more than this share of their candidates are the last; more rounds would only read the same buckets again.
+LEAST_YIELD = 0.01
 #: Up to so many documents in a bucket, the first stars compare all pairs.
 STAR_SIZE = 3
 
@@ -107,16 +109,23 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
-def _mixed(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """The rows of buckets that hold several components and pairs the first stars didn't compare, with their component.
+def _with_components(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Add the component that each `id` belongs to so far; an id without links is its own."""
+    if labels is None:
+        return rows.withColumn("component", F.col("id"))
+    return rows.join(labels, "id", "left").withColumn("component", F.coalesce("component_id", "id")).drop("component_id")
+
+
+def _mixed(buckets: DataFrame, labels: DataFrame | None, turn: int = 1) -> DataFrame:
+    """The rows of buckets that hold several components, with their component and the bucket's two ends.
 
-    Components only grow, so all other buckets are settled for good.
+    Components only grow, so all other buckets are settled for good, and the first turn compares all
+    pairs of small buckets. Each turn draws other ends.
     """
-    now = buckets.filter(F.col("size") > STAR_SIZE).withColumn("component", F.col("id"))
-    if labels is not None:
-        now = now.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component_id", "id")).drop("component_id")
-    mixed = now.groupBy("key").agg(F.min("component").alias("c0"), F.max("component").alias("c1")).filter("c0 < c1")
-    return now.join(mixed, "key", "left_semi")
+    now = _with_components(buckets.filter(F.col("size") > STAR_SIZE) if turn else buckets, labels)
+    place = F.struct((F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("order"), "component", "id", "n")
+    ends = now.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.min("component").alias("c0"), F.max("component").alias("c1"))
+    return now.join(ends.filter("c0 < c1").drop("c0", "c1"), "key")
 
 
 def _by_rare_shingles(chosen: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -173,16 +182,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     tested = labels = None
     for turn in range(MOST_ROUNDS):
-        now = buckets.withColumn("component", F.col("id"))
-        if labels is not None:
-            # The first stars compared all pairs of small buckets, and one component needs no more links.
-            now = staged(_mixed(buckets, labels), "mixed")
-            buckets = now.drop("component")
-        place = F.struct((F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("order"), "component", "id", "n")
-        ends = now.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.min("component").alias("c0"), F.max("component").alias("c1")).filter("c0 < c1")
-        stars = now.join(ends, "key").select("id", "n", "component", F.explode(F.array("low", "high")).alias("end"))
+        now = _mixed(buckets, labels, turn)
+        if turn:
+            now = staged(now, "mixed")
+            buckets = now.select("key", "id", "n", "size")
         pairs = (
-            stars.filter("component <> end.component")
+            now.select("id", "n", "component", F.explode(F.array("low", "high")).alias("end"))
+            .filter("component <> end.component")
             .filter(100 * F.least("n", "end.n") >= percent * F.greatest("n", "end.n"))
             .select(F.least("id", "end.id").alias("a"), F.greatest("id", "end.id").alias("b"))
             .distinct()
@@ -190,15 +196,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = staged(pairs, "candidates")
-        if pairs.isEmpty():
-            break
         tested = pairs if tested is None else tested.union(pairs)
         new = staged(_confirmed(pairs, sets, percent), "links")
-        if new.isEmpty():
+        found = new.count()
+        if found:
+            labels = components(new, labels)
+        if found <= LEAST_YIELD * pairs.count():
             break
-        labels = components(new, labels)
 
-    unsettled = staged(_mixed(buckets, labels).select("id", "component").distinct(), "unsettled")
+    unsettled = staged(_with_components(buckets.filter(F.col("size") > STAR_SIZE).select("id").distinct(), labels), "unsettled")
     if not unsettled.isEmpty():
         new = staged(_confirmed(staged(_by_rare_shingles(unsettled, sets, percent), "candidates"), sets, percent), "links")
         if not new.isEmpty():
