@@ -344,3 +344,12 @@ def test_first_scan_has_the_required_columns_alone(spark, tmp_path):
     assert {(r["filename"], r["header_width"]) for r in scan.headers.collect()} == {(f"w{w}.csv", w) for w in (4, 6, 7, 10)}
     rows = sorted(tuple(r) for r in scan.rows.collect())
     assert rows == sorted(r for w in (4, 6, 7, 10) for r in [(f"w{w}.csv", 1, "0", "1", "2", "3", w), (f"w{w}.csv", 2, "1", "2", None, None, 2)])
+
+
+def test_headers_are_found_without_counting_files_again(spark, tmp_path):
+    names = ["a+b 100%.csv", "plain.csv", "x%2By.csv"]
+    for name in names:
+        (tmp_path / name).write_text(f"appointment_id,clinic_id,patient_id,created_at\n1,{name},p,2024-01-01\n")
+    scan = bind_records(scan_records(spark, str(tmp_path), names).localCheckpoint(), file_bound=len(names))
+    assert sorted(r["filename"] for r in scan.headers.collect()) == names
+    assert sorted((r["path"], r["clinic_id"], r["row_pos"]) for r in scan.rows.collect()) == [(n, n, 1) for n in names]
