@@ -7,6 +7,7 @@ from visitflow.functions import (
     canonical_appointment_id,
     normalize_clinic_id,
     null_if_token,
+    strip_space,
     utc_date,
     with_booking_time,
     timestamp_shape,
@@ -114,3 +115,10 @@ def test_cleaning_leaves_room_for_the_step_before_it(spark):
     )
     parts = quality.tag_rows(rows, "2025-01-01")._jdf.queryExecution().debug().codegenToSeq()
     assert max(parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())) < 6500
+
+
+def test_outer_white_space_next_to_visible_text(spark):
+    spaces = ["", " ", "\t", "\u001c", " ", "　"]
+    cells = [(a + text + b, text) for text in ("a", "a b", "été", "~", "\u007f") for a in spaces for b in spaces]
+    df = spark.createDataFrame([*cells, ("", ""), (" ", ""), (None, None)], "cell string, text string")
+    assert df.where(~strip_space("cell").eqNullSafe(F.col("text"))).collect() == []

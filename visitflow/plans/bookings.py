@@ -27,7 +27,7 @@ class BookingTable:
     def add(self, manifest: DataFrame, rows: DataFrame, as_of: _dt.date | str | None = None) -> None:
         """Store the bookings of the manifest's root CSV files that pass the cleaning checks."""
         version = next_seq()
-        found = quality.assess(manifest, quality.staged_rows(rows, as_of, bookings.BOOKING_CELLS))
+        found = quality.assess(manifest, quality.staged_rows(rows, as_of, bookings.BOOKING_CELLS), counts=False)
         bookings.file_bookings(found).write.parquet(f"{self.root}/bookings/version={version}")
         found.files.select("filename").write.parquet(f"{self.root}/files/version={version}")
 
